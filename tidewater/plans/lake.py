@@ -30,6 +30,7 @@ from tidewater.operators import impact as im
 from tidewater.operators import landings as ld
 from tidewater.operators import metrics as mt
 from tidewater.operators import weather as wx
+from tidewater.plans.sql_fragments import CURRENT_ROWS, SILVER, SILVER_WEATHER, port_of
 from tidewater.sources.lake import present_days, read_days, write_days
 from tidewater.sources.tables import LandedInputs
 
@@ -263,3 +264,87 @@ def refresh_lake(spark: SparkSession, tables_dir: str, lake: str | None = None,
     from tidewater.session import fresh_dir
     lake = lake or fresh_dir(spark, "lake")
     return written_report(spark, run_lake(spark, tables_dir, lake, from_date, to_date, ingested_at))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+VESSEL_METRICS_SQL = f"""
+WITH {SILVER}
+SELECT run_date, vessel_id, vessel_name, vessel_type,
+       round(sum(port_visit_duration_hrs), 2) AS total_port_hrs,
+       round(sum(loitering_duration_hrs), 2) AS total_loitering_hrs,
+       count(*) FILTER (WHERE gap_is_intentional) AS intentional_gaps_count
+FROM silver GROUP BY run_date, vessel_id, vessel_name, vessel_type
+HAVING round(sum(port_visit_duration_hrs), 2) > 0 OR round(sum(loitering_duration_hrs), 2) > 0
+    OR count(*) FILTER (WHERE gap_is_intentional) > 0
+"""
+
+OPERATIONAL_IMPACT_SQL = f"""
+WITH {SILVER}, {SILVER_WEATHER},
+ready AS (SELECT DISTINCT run_date FROM vessel_events
+          INTERSECT SELECT DISTINCT run_date FROM weather_responses),
+ev AS (SELECT s.*, {port_of('s.port_name')} AS port FROM silver s SEMI JOIN ready USING (run_date))
+SELECT ev.run_date, ev.vessel_name, ev.port, ev.start_timestamp AS loitering_start,
+       ev.loitering_duration_hrs, w.wave_height_m, w.wind_speed_kmh
+FROM ev LEFT JOIN silver_weather w
+  ON w.run_date = ev.run_date AND w.port_name = ev.port
+ AND w.weather_timestamp = date_trunc('hour', ev.start_timestamp)
+WHERE ev.port <> 'Outros' AND ev.loitering_duration_hrs > 0
+"""
+
+READY_DAYS_SQL = """
+WITH e AS (SELECT DISTINCT run_date FROM vessel_events),
+     w AS (SELECT DISTINCT run_date FROM weather_responses)
+SELECT coalesce(e.run_date, w.run_date) AS run_date, e.run_date IS NOT NULL AS has_events,
+       w.run_date IS NOT NULL AS has_weather, e.run_date IS NOT NULL AND w.run_date IS NOT NULL AS ready
+FROM e FULL JOIN w USING (run_date)
+"""
+
+INGEST_COUNTS_SQL = f"""
+WITH {CURRENT_ROWS},
+ev AS (SELECT run_date, count(*) AS n FROM cur GROUP BY run_date),
+lw AS (SELECT * FROM weather_responses QUALIFY row_number() OVER (
+         PARTITION BY run_date, port_name ORDER BY landed_at DESC, landing_id DESC) = 1),
+wd AS (SELECT run_date, count(*) FILTER (WHERE status = 200) AS n FROM lw GROUP BY run_date)
+SELECT coalesce(ev.run_date, wd.run_date) AS run_date, coalesce(ev.n, 0) AS events_landed,
+       coalesce(wd.n, 0) AS weather_documents
+FROM ev FULL JOIN wd ON ev.run_date = wd.run_date
+"""
+
+LANDING_STATUS_SQL = """
+WITH landing AS (
+  SELECT request_region, run_date, landing_id, max(landed_at) AS landed_at, count(*) AS n
+  FROM vessel_events GROUP BY ALL)
+SELECT request_region, run_date, landing_id AS current_landing_id, landed_at AS current_landed_at,
+       count(*) OVER (PARTITION BY request_region, run_date) - 1 AS superseded_landings,
+       n AS current_rows
+FROM landing QUALIFY row_number() OVER (
+  PARTITION BY request_region, run_date ORDER BY landed_at DESC, landing_id DESC) = 1
+"""
+
+FEED_PAGE_AUDIT_SQL = """
+WITH ent AS (
+  SELECT request_id, unnest(CASE WHEN json_valid(body) AND json_type(body, '$.entries') = 'ARRAY'
+                                 THEN json_extract(body, '$.entries[*]') END) AS e
+  FROM event_pages WHERE status = 200),
+per AS (SELECT request_id, count(*) AS events,
+               count(DISTINCT json_extract_string(e, '$.id')) AS distinct_events
+        FROM ent GROUP BY request_id),
+head AS (SELECT request_id, any_value(run_date) AS run_date, any_value(request_region) AS request_region,
+                count(*) AS pages, bool_or(status <> 200) AS failed
+         FROM event_pages GROUP BY request_id)
+SELECT h.request_id, h.run_date, h.request_region, h.pages, h.failed,
+       coalesce(p.events, 0) AS events, coalesce(p.distinct_events, 0) AS distinct_events,
+       NOT h.failed AS complete
+FROM head h LEFT JOIN per p USING (request_id)
+"""
+
+FEED_PAGE_QUARANTINE_SQL = """
+SELECT request_id, page_offset, status,
+       CASE WHEN status <> 200 THEN 'http_error'
+            WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'bad_json'
+            WHEN json_type(body, '$.entries') IS DISTINCT FROM 'ARRAY' THEN 'no_entries' END AS reason
+FROM event_pages
+WHERE status <> 200 OR NOT json_valid(body) OR json_type(body) <> 'OBJECT'
+   OR json_type(body, '$.entries') IS DISTINCT FROM 'ARRAY'
+"""

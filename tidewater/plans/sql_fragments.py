@@ -24,8 +24,9 @@ def weather_hour(expr: str) -> str:
 
 def port_of(expr: str) -> str:
     """First alias rule (by rule_order) whose pattern occurs in the name, ignoring case only."""
-    return (f"coalesce((SELECT arg_min(a.port_name, a.rule_order) FROM port_aliases a "
-            f"WHERE contains(lower({expr}), lower(a.pattern))), 'Outros')")
+    return (f"coalesce((SELECT arg_min(alias_port, alias_order) FROM (SELECT port_name AS alias_port, "
+            f"rule_order AS alias_order, pattern AS alias_pattern FROM port_aliases) "
+            f"WHERE contains(lower({expr}), lower(alias_pattern))), 'Outros')")
 
 
 CURRENT_ROWS = """

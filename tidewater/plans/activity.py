@@ -20,6 +20,7 @@ from tidewater.functions.times import parse_instant, utc_date
 from tidewater.functions.values import round2
 from tidewater.operators import events as ev
 from tidewater.operators import landings as ld
+from tidewater.operators import metrics as mt
 from tidewater.operators.metrics import VESSEL_KEY, activity_aggregates, is_active
 from tidewater.plans.lake import day_range, in_range
 from tidewater.sources.tables import LandedInputs
@@ -323,3 +324,93 @@ def loitering_sliding_windows(spark: SparkSession, tables_dir: str) -> DataFrame
                  round2(F.sum("loitering_duration_hrs")).alias("loitering_hrs"))
             .select("port", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "events", "vessels", "loitering_hrs"))
+
+
+# ---------------------------------------------------------------- reruns
+
+def metrics_rerun_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily vessel metrics that changed when a day was landed again.
+
+    For run dates where some request has more than one landing, metrics are
+    computed from the first landing of every request and from the landing in
+    effect. Both versions are stacked and grouped by the vessel key, so null
+    names and types compare as equal without a null-safe join, and a vessel
+    present in only one version shows as added or removed.
+    """
+    events = LandedInputs(spark, tables_dir).vessel_events
+    rerun_days = (ld.landings(events).groupBy(*ld.REQUEST).agg(F.count(F.lit(1)).alias("n"))
+                  .where(F.col("n") > 1).select("run_date").distinct())
+    scoped = events.join(rerun_days, "run_date", "left_semi")
+    versions = {"first": ld.first_rows(scoped), "current": ld.current_rows(scoped)}
+    stacked = None
+    for side, rows in versions.items():
+        metrics = mt.vessel_metrics(ev.flatten_events(rows)).withColumn("side", F.lit(side))
+        stacked = metrics if stacked is None else stacked.unionByName(metrics)
+
+    def pick(side: str, col: str):
+        return F.max(F.when(F.col("side") == side, F.col(col)))
+
+    both = (stacked.groupBy("run_date", *VESSEL_KEY)
+            .agg(F.max((F.col("side") == "first").cast("int")).alias("in_first"),
+                 F.max((F.col("side") == "current").cast("int")).alias("in_current"),
+                 pick("first", "total_port_hrs").alias("first_port_hrs"),
+                 pick("current", "total_port_hrs").alias("current_port_hrs"),
+                 pick("first", "total_loitering_hrs").alias("first_loitering_hrs"),
+                 pick("current", "total_loitering_hrs").alias("current_loitering_hrs"),
+                 pick("first", "intentional_gaps_count").alias("first_gaps"),
+                 pick("current", "intentional_gaps_count").alias("current_gaps")))
+    same = (F.col("first_port_hrs").eqNullSafe(F.col("current_port_hrs"))
+            & F.col("first_loitering_hrs").eqNullSafe(F.col("current_loitering_hrs"))
+            & F.col("first_gaps").eqNullSafe(F.col("current_gaps")))
+    change = (F.when(F.col("in_first") == 0, F.lit("added"))
+              .when(F.col("in_current") == 0, F.lit("removed"))
+              .otherwise(F.lit("changed")))
+    return (both.where(~((F.col("in_first") == 1) & (F.col("in_current") == 1) & same))
+            .select("run_date", *VESSEL_KEY, change.alias("change"), "first_port_hrs", "current_port_hrs",
+                    "first_loitering_hrs", "current_loitering_hrs", "first_gaps", "current_gaps"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+METRICS_RERUN_CHANGES_SQL = """
+WITH landing AS (
+  SELECT request_region, run_date, landing_id, max(landed_at) AS landed_at
+  FROM vessel_events GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_region, run_date
+                               ORDER BY landed_at, landing_id) AS first_rank,
+            row_number() OVER (PARTITION BY request_region, run_date
+                               ORDER BY landed_at DESC, landing_id DESC) AS last_rank,
+            count(*) OVER (PARTITION BY request_region, run_date) AS n
+  FROM landing),
+rerun_days AS (SELECT DISTINCT run_date FROM ranked WHERE n > 1),
+version AS (
+  SELECT 'first' AS side, request_region, run_date, landing_id FROM ranked WHERE first_rank = 1
+  UNION ALL
+  SELECT 'current', request_region, run_date, landing_id FROM ranked WHERE last_rank = 1),
+metrics AS (
+  SELECT v.side, e.run_date, e.vessel.id AS vessel_id, e.vessel.name AS vessel_name,
+         e.vessel.type AS vessel_type,
+         round(sum(e.port_visit.durationHrs), 2) AS port_hrs,
+         round(sum(e.loitering.totalTimeHours), 2) AS loitering_hrs,
+         count(*) FILTER (WHERE e.gap.intentionalDisabling) AS gaps
+  FROM vessel_events e JOIN version v USING (request_region, run_date, landing_id)
+  WHERE e.vessel.id IS NOT NULL AND e.run_date IN (SELECT run_date FROM rerun_days)
+  GROUP BY ALL
+  HAVING port_hrs > 0 OR loitering_hrs > 0 OR gaps > 0),
+f AS (SELECT * FROM metrics WHERE side = 'first'),
+c AS (SELECT * FROM metrics WHERE side = 'current')
+SELECT coalesce(f.run_date, c.run_date) AS run_date, coalesce(f.vessel_id, c.vessel_id) AS vessel_id,
+       CASE WHEN f.side IS NULL THEN c.vessel_name ELSE f.vessel_name END AS vessel_name,
+       CASE WHEN f.side IS NULL THEN c.vessel_type ELSE f.vessel_type END AS vessel_type,
+       CASE WHEN f.side IS NULL THEN 'added' WHEN c.side IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       f.port_hrs AS first_port_hrs, c.port_hrs AS current_port_hrs,
+       f.loitering_hrs AS first_loitering_hrs, c.loitering_hrs AS current_loitering_hrs,
+       f.gaps AS first_gaps, c.gaps AS current_gaps
+FROM f FULL JOIN c
+  ON f.run_date = c.run_date AND f.vessel_id = c.vessel_id
+ AND f.vessel_name IS NOT DISTINCT FROM c.vessel_name AND f.vessel_type IS NOT DISTINCT FROM c.vessel_type
+WHERE f.side IS NULL OR c.side IS NULL
+   OR f.port_hrs IS DISTINCT FROM c.port_hrs OR f.loitering_hrs IS DISTINCT FROM c.loitering_hrs
+   OR f.gaps IS DISTINCT FROM c.gaps
+"""

@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from tidewater.functions.times import HOUR_MICROS, floor_hour, parse_instant, utc_date
 from tidewater.sources.lake import write_days
-from tidewater.streaming.landing import landing_stream, read_stored, run_until_caught_up, store_batch
+from tidewater.streaming.landing import (ensure_table, landing_stream, read_stored, run_until_caught_up,
+                                         store_batch)
 
 COUNTS = "state/hour_counts"
 PAIRS = "state/hour_vessels"
@@ -96,6 +97,8 @@ def count_hours_from_landings(spark: SparkSession, events_folder: str, events_sc
                               max_files_per_trigger: int | None = None) -> HourlyCounts:
     """Count every event landing not yet seen into the hourly table under ``root``, then stop."""
     job = HourlyCounts(root, grace_hours)
+    ensure_table(spark, f"{job.root}/{COUNTS}", COUNT_SCHEMA, [DAY])
+    ensure_table(spark, f"{job.root}/{PAIRS}", PAIR_SCHEMA, [DAY])
     stream = landing_stream(spark, events_folder, events_schema, max_files_per_trigger)
     run_until_caught_up(stream, job.handle, checkpoint or f"{job.root}/_checkpoints/hourly")
     return job

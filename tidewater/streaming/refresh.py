@@ -25,7 +25,8 @@ from tidewater.operators import impact as im
 from tidewater.operators import metrics as mt
 from tidewater.operators import weather as wx
 from tidewater.sources.lake import read_days, write_days
-from tidewater.streaming.landing import landing_stream, read_stored, run_until_caught_up, store_batch
+from tidewater.streaming.landing import (ensure_table, landing_stream, read_stored, run_until_caught_up,
+                                         store_batch)
 
 LANDED_EVENTS = "landed/vessel_events"
 LANDED_WEATHER = "landed/weather_responses"
@@ -109,6 +110,8 @@ def refresh_from_landings(spark: SparkSession, events_folder: str, weather_folde
     new files land and the stream continues where it stopped.
     """
     job = LakeRefresh(lake, rules, events_schema, weather_schema, ingested_at)
+    ensure_table(spark, job.path(LANDED_EVENTS), events_schema, ["run_date"])
+    ensure_table(spark, job.path(LANDED_WEATHER), weather_schema, ["run_date"])
     stream = landings_stream(spark, events_folder, weather_folder, events_schema, weather_schema,
                              max_files_per_trigger)
     run_until_caught_up(stream, job.handle, checkpoint or f"{job.lake}/_checkpoints/refresh",

@@ -23,6 +23,7 @@ from tidewater.operators import landings as ld
 from tidewater.operators import metrics as mt
 from tidewater.operators.metrics import VESSEL_KEY, activity_aggregates, is_active
 from tidewater.plans.lake import day_range, in_range
+from tidewater.plans.sql_fragments import CURRENT_ROWS, SILVER, port_of
 from tidewater.sources.tables import LandedInputs
 
 KINDS = ("port_visit", "loitering", "gap")
@@ -414,3 +415,52 @@ WHERE f.side IS NULL OR c.side IS NULL
    OR f.port_hrs IS DISTINCT FROM c.port_hrs OR f.loitering_hrs IS DISTINCT FROM c.loitering_hrs
    OR f.gaps IS DISTINCT FROM c.gaps
 """
+
+DAILY_ACTIVE_VESSELS_SQL = f"""
+WITH {CURRENT_ROWS}
+SELECT run_date, count(DISTINCT vessel.id) AS vessels,
+       count(DISTINCT vessel.id) FILTER (WHERE type = 'port_visit') AS in_port,
+       count(DISTINCT vessel.id) FILTER (WHERE type = 'loitering') AS loitering,
+       count(DISTINCT vessel.id) FILTER (WHERE type = 'gap') AS dark
+FROM cur WHERE vessel.id IS NOT NULL GROUP BY run_date
+"""
+
+EVENT_TYPE_DAILY_PIVOT_SQL = f"""
+WITH {CURRENT_ROWS}
+SELECT run_date,
+       count(*) FILTER (WHERE type = 'port_visit') AS port_visit,
+       count(*) FILTER (WHERE type = 'loitering') AS loitering,
+       count(*) FILTER (WHERE type = 'gap') AS gap,
+       count(*) FILTER (WHERE type IS NULL OR type NOT IN ('port_visit', 'loitering', 'gap')) AS other_kind
+FROM cur GROUP BY run_date
+"""
+
+PORT_DAILY_ACTIVITY_SQL = f"""
+WITH {SILVER},
+p AS (SELECT *, {port_of('port_name')} AS port FROM silver)
+SELECT run_date, port,
+       count(*) FILTER (WHERE event_type = 'port_visit') AS port_visits,
+       round(sum(port_visit_duration_hrs) FILTER (WHERE event_type = 'port_visit'), 2) AS port_visit_hrs,
+       count(*) FILTER (WHERE loitering_duration_hrs > 0) AS loitering_events,
+       count(DISTINCT vessel_id) AS vessels
+FROM p WHERE port <> 'Outros' GROUP BY run_date, port
+"""
+
+TOP_LOITERING_VESSELS_DAILY_SQL = f"""
+WITH {SILVER},
+t AS (SELECT run_date, vessel_id, round(sum(loitering_duration_hrs), 2) AS loitering_hrs
+      FROM silver GROUP BY run_date, vessel_id)
+SELECT run_date, rank, vessel_id, loitering_hrs FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_date ORDER BY loitering_hrs DESC, vessel_id) AS rank
+  FROM t WHERE loitering_hrs > 0)
+WHERE rank <= 10
+"""
+
+VESSEL_ROLLING_PORT_HOURS_SQL = f"""
+WITH {SILVER},
+d AS (SELECT vessel_id, run_date, sum(port_visit_duration_hrs) AS raw FROM silver GROUP BY vessel_id, run_date)
+SELECT a.vessel_id, a.run_date, round(a.raw, 2) AS day_port_hrs,
+       round((SELECT sum(b.raw) FROM d b WHERE b.vessel_id = a.vessel_id
+              AND b.run_date BETWEEN a.run_date - 6 AND a.run_date), 2) AS rolling_7d_port_hrs
+FROM d a
+"""

@@ -22,6 +22,7 @@ from tidewater.operators import events as ev
 from tidewater.operators import impact as im
 from tidewater.operators import weather as wx
 from tidewater.plans.lake import operational_impact
+from tidewater.plans.sql_fragments import SILVER_WEATHER, hourly
 from tidewater.sources.lake import present_days
 from tidewater.sources.tables import LandedInputs
 
@@ -220,3 +221,21 @@ def loitering_weather_exposure(spark: SparkSession, tables_dir: str) -> DataFram
             .select("event_id", "port", "loitering_start", "loitering_end",
                     F.coalesce("hours_covered", F.lit(0)).cast("long").alias("hours_covered"),
                     "max_wave_m", "max_wind_kmh"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+WEATHER_HOURLY_UPSERT_SQL = f"""
+WITH {hourly("h", "port_name, landing_id, landed_at", "weather_responses")}
+SELECT port_name, weather_timestamp, wave_height_m, wind_speed_kmh, ocean_current_kmh, landing_id
+FROM h QUALIFY row_number() OVER (PARTITION BY port_name, weather_timestamp
+                                  ORDER BY landed_at DESC, landing_id DESC, pos DESC) = 1
+"""
+
+PORT_WEATHER_DAILY_SQL = f"""
+WITH {SILVER_WEATHER}
+SELECT run_date, port_name, count(*) AS hours,
+       max(wave_height_m) AS max_wave_m, avg(wave_height_m) AS avg_wave_m,
+       max(wind_speed_kmh) AS max_wind_kmh, avg(wind_speed_kmh) AS avg_wind_kmh
+FROM silver_weather GROUP BY run_date, port_name
+"""

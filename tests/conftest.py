@@ -46,6 +46,12 @@ def sf0001() -> str:
     return f"{data_root()}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def tables():
+    """Path of a data folder by name (sf0.001, sf0.01, sf0.1 or odd)."""
+    return lambda name: f"{data_root()}/{name}"
+
+
 @pytest.fixture
 def scratch(tmp_path) -> str:
     return str(tmp_path)

@@ -22,7 +22,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, query, sql):
-    con = duck(sf001)
-    check_against_sql(query(spark, sf001), con, sql, tol=MIDPOINT, label=name)
+def test_matches_reference_sql(spark, tables, folder, name, query, sql):
+    path = tables(folder)
+    check_against_sql(query(spark, path), duck(path), sql, tol=MIDPOINT, label=f"{name} {folder}")

@@ -34,6 +34,14 @@ def _order(time: str, tiebreak: Sequence[str]) -> Column:
     return F.struct(time, *tiebreak)
 
 
+def _join_on_bucket(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Attach the summary of each row's (key, bucket); null keys and buckets match like values,
+    as they do in a window partition."""
+    renamed = summary.withColumnRenamed(key, "_sk").withColumnRenamed(BUCKET, "_sb")
+    cond = F.col(key).eqNullSafe(F.col("_sk")) & F.col(BUCKET).eqNullSafe(F.col("_sb"))
+    return rows.join(renamed, cond, "left").drop("_sk", "_sb")
+
+
 def previous_row(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], values: Sequence[str],
                  prefix: str = "prev_", width: int = DAY_MICROS) -> DataFrame:
     """Add ``prefix + v`` for each value: the value of the key's previous row (null for the first)."""
@@ -58,24 +66,31 @@ def _neighbour(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], valu
     summary = b.groupBy(key, BUCKET).agg(edge_pick(payload, _order(time, tiebreak)).alias("_edge"))
     across = Window.partitionBy(key).orderBy(BUCKET)
     carried = summary.select(key, BUCKET, shift("_edge").over(across).alias("_carry"))
-    joined = local.join(carried, [key, BUCKET], "left")
+    joined = _join_on_bucket(local, carried, key)
     near = F.coalesce(F.col("_near"), F.col("_carry"))
     return joined.select(*df.columns, *[near.getField(v).alias(prefix + v) for v in values])
 
 
 def running_sum(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], value: str, out: str,
                 width: int = DAY_MICROS) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one."""
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
+
+    Like a window sum it ignores nulls and is null while every value so far is null.
+    """
     b = _bucketed(df, time, width)
     inner = (Window.partitionBy(key, BUCKET).orderBy(time, *tiebreak)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = b.withColumn("_local", F.sum(value).over(inner))
-    summary = b.groupBy(key, BUCKET).agg(F.sum(value).alias("_total"))
+    local = (b.withColumn("_local", F.sum(value).over(inner))
+             .withColumn("_local_n", F.count(value).over(inner)))
+    summary = b.groupBy(key, BUCKET).agg(F.sum(value).alias("_total"), F.count(value).alias("_n"))
     before = (Window.partitionBy(key).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = summary.select(key, BUCKET, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
-    joined = local.join(offsets, [key, BUCKET], "left")
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(out))
+    offsets = summary.select(key, BUCKET, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"),
+                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset_n"))
+    joined = _join_on_bucket(local, offsets, key)
+    total = F.when(F.col("_offset_n") + F.col("_local_n") > 0,
+                   F.col("_offset") + F.coalesce(F.col("_local"), F.lit(0)))
+    return joined.select(*df.columns, total.alias(out))
 
 
 def count_ahead(df: DataFrame, key: str, time: str, span_micros: int, out: str) -> DataFrame:
@@ -88,7 +103,8 @@ def count_ahead(df: DataFrame, key: str, time: str, span_micros: int, out: str)
     """
     micros = F.unix_micros(F.col(time))
     own = df.withColumn(BUCKET, F.floor(micros / span_micros)).withColumn("_own", F.lit(True))
-    ahead = own.withColumn(BUCKET, F.col(BUCKET) - 1).withColumn("_own", F.lit(False))
+    ahead = (own.where(F.col(time).isNotNull())
+             .withColumn(BUCKET, F.col(BUCKET) - 1).withColumn("_own", F.lit(False)))
     both = own.unionByName(ahead).withColumn("_t", micros)
     window = Window.partitionBy(key, BUCKET).orderBy("_t").rangeBetween(0, span_micros)
     counted = both.withColumn(out, F.count(F.lit(1)).over(window))

@@ -464,3 +464,37 @@ SELECT a.vessel_id, a.run_date, round(a.raw, 2) AS day_port_hrs,
               AND b.run_date BETWEEN a.run_date - 6 AND a.run_date), 2) AS rolling_7d_port_hrs
 FROM d a
 """
+
+LOITERING_SLIDING_WINDOWS_SQL = f"""
+WITH {SILVER},
+e AS (SELECT *, {port_of('port_name')} AS port FROM silver
+      WHERE loitering_duration_hrs > 0 AND start_timestamp IS NOT NULL),
+x AS (SELECT e.*, date_trunc('hour', start_timestamp) - to_hours(k) AS window_start
+      FROM e, range(0, 6) t(k) WHERE port <> 'Outros')
+SELECT port, window_start, window_start + INTERVAL 6 HOUR AS window_end, count(*) AS events,
+       count(DISTINCT vessel_id) AS vessels, round(sum(loitering_duration_hrs), 2) AS loitering_hrs
+FROM x GROUP BY port, window_start
+"""
+
+FLAG_ACTIVITY_CUBE_SQL = f"""
+WITH {SILVER}
+SELECT vessel_flag, vessel_type, grouping(vessel_flag) = 1 AS all_flags, grouping(vessel_type) = 1 AS all_types,
+       count(*) AS events, round(sum(port_visit_duration_hrs), 2) AS port_hrs,
+       round(sum(loitering_duration_hrs), 2) AS loitering_hrs
+FROM silver GROUP BY CUBE (vessel_flag, vessel_type)
+"""
+
+REGION_EVENT_COUNTS_SQL = f"""
+WITH {CURRENT_ROWS},
+r AS (SELECT row_number() OVER () AS rid, run_date, vessel.id AS vid, eez_ids FROM cur),
+z AS (SELECT DISTINCT rid, run_date, vid, eez_id FROM (SELECT rid, run_date, vid, unnest(eez_ids) AS eez_id FROM r))
+SELECT eez_id, run_date, count(*) AS events, count(DISTINCT vid) AS vessels
+FROM z WHERE eez_id IS NOT NULL GROUP BY eez_id, run_date
+"""
+
+DUPLICATE_EVENT_DELIVERIES_SQL = """
+SELECT id AS event_id, count(*) AS deliveries, count(DISTINCT landing_id) AS landings,
+       count(DISTINCT run_date) AS run_dates,
+       count(DISTINCT (type, start, "end", vessel, port_visit, loitering, gap, eez_ids)) > 1 AS versions_differ
+FROM vessel_events WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""

@@ -22,7 +22,7 @@ from tidewater.operators import events as ev
 from tidewater.operators import impact as im
 from tidewater.operators import weather as wx
 from tidewater.plans.lake import operational_impact
-from tidewater.plans.sql_fragments import SILVER_WEATHER, hourly
+from tidewater.plans.sql_fragments import LATEST_VERSION, SILVER, SILVER_WEATHER, hourly, port_of
 from tidewater.sources.lake import present_days
 from tidewater.sources.tables import LandedInputs
 
@@ -225,11 +225,58 @@ def loitering_weather_exposure(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+UPSERT = hourly("h", "port_name, landing_id, landed_at", "weather_responses") + """,
+up AS (
+  SELECT port_name, weather_timestamp, wave_height_m, wind_speed_kmh, ocean_current_kmh, landing_id
+  FROM h QUALIFY row_number() OVER (PARTITION BY port_name, weather_timestamp
+                                    ORDER BY landed_at DESC, landing_id DESC, pos DESC) = 1)"""
+
 WEATHER_HOURLY_UPSERT_SQL = f"""
-WITH {hourly("h", "port_name, landing_id, landed_at", "weather_responses")}
-SELECT port_name, weather_timestamp, wave_height_m, wind_speed_kmh, ocean_current_kmh, landing_id
-FROM h QUALIFY row_number() OVER (PARTITION BY port_name, weather_timestamp
-                                  ORDER BY landed_at DESC, landing_id DESC, pos DESC) = 1
+WITH {UPSERT}
+SELECT * FROM up
+"""
+
+IMPACT_WEATHER_ASOF_SQL = f"""
+WITH {SILVER}, {UPSERT},
+e AS (
+  SELECT row_number() OVER () AS rid, *
+  FROM (SELECT s.*, {port_of('s.port_name')} AS port FROM silver s)
+  WHERE port <> 'Outros' AND loitering_duration_hrs > 0 AND start_timestamp IS NOT NULL)
+SELECT e.run_date, e.event_id, e.vessel_name, e.port, e.start_timestamp AS loitering_start,
+       w.weather_timestamp, w.wave_height_m, w.wind_speed_kmh
+FROM e LEFT JOIN up w
+  ON w.port_name = e.port AND w.weather_timestamp <= e.start_timestamp
+ AND w.weather_timestamp >= e.start_timestamp - INTERVAL 3 HOUR
+QUALIFY row_number() OVER (PARTITION BY e.rid ORDER BY w.weather_timestamp DESC NULLS LAST) = 1
+"""
+
+LOITERING_WEATHER_EXPOSURE_SQL = f"""
+WITH {LATEST_VERSION}, {UPSERT},
+e AS (
+  SELECT event_id, {port_of('port_name')} AS port, start_timestamp, end_timestamp FROM lev
+  WHERE loitering_duration_hrs > 0 AND start_timestamp IS NOT NULL AND end_timestamp IS NOT NULL
+    AND end_timestamp >= start_timestamp)
+SELECT e.event_id, e.port, e.start_timestamp AS loitering_start, e.end_timestamp AS loitering_end,
+       count(w.weather_timestamp) AS hours_covered, max(w.wave_height_m) AS max_wave_m,
+       max(w.wind_speed_kmh) AS max_wind_kmh
+FROM e LEFT JOIN up w
+  ON w.port_name = e.port
+ AND w.weather_timestamp BETWEEN date_trunc('hour', e.start_timestamp) AND e.end_timestamp
+WHERE e.port <> 'Outros'
+GROUP BY e.event_id, e.port, e.start_timestamp, e.end_timestamp
+"""
+
+PORT_ARRIVAL_WEATHER_SQL = f"""
+WITH {SILVER}, {SILVER_WEATHER},
+ready AS (SELECT DISTINCT run_date FROM vessel_events
+          INTERSECT SELECT DISTINCT run_date FROM weather_responses),
+ev AS (SELECT s.*, {port_of('s.port_name')} AS port FROM silver s SEMI JOIN ready USING (run_date))
+SELECT ev.run_date, ev.event_id, ev.vessel_id, ev.port, ev.start_timestamp AS arrival,
+       ev.port_visit_duration_hrs, w.wave_height_m, w.wind_speed_kmh
+FROM ev LEFT JOIN silver_weather w
+  ON w.run_date = ev.run_date AND w.port_name = ev.port
+ AND w.weather_timestamp = date_trunc('hour', ev.start_timestamp)
+WHERE ev.port <> 'Outros' AND ev.event_type = 'port_visit'
 """
 
 PORT_WEATHER_DAILY_SQL = f"""

@@ -24,73 +24,81 @@ from pyspark.sql.window import Window
 from tidewater.functions.times import DAY_MICROS
 
 BUCKET = "_bucket"
+# Rows without a time sort first, as nulls do in an ascending window order.
+NO_TIME_BUCKET = -(2 ** 63)
+# A key as plain join columns: whether it is null, and its text otherwise. Equal
+# keys give equal columns, so windows and joins on them are ordinary equi-keys
+# and the join after a window reuses the window's partitioning.
+PART = ["_knull", "_kval", BUCKET]
 
 
-def _bucketed(df: DataFrame, time: str, width: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.floor(F.unix_micros(F.col(time)) / width))
+def _bucketed(df: DataFrame, key: str, time: str, width: int) -> DataFrame:
+    if all(c in df.columns for c in PART):
+        return df
+    bucket = F.coalesce(F.floor(F.unix_micros(F.col(time)) / width), F.lit(NO_TIME_BUCKET))
+    return (df.withColumn("_knull", F.col(key).isNull())
+            .withColumn("_kval", F.coalesce(F.col(key).cast("string"), F.lit("")))
+            .withColumn(BUCKET, bucket))
 
 
-def _order(time: str, tiebreak: Sequence[str]) -> Column:
-    return F.struct(time, *tiebreak)
-
-
-def _join_on_bucket(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-    """Attach the summary of each row's (key, bucket); null keys and buckets match like values,
-    as they do in a window partition."""
-    renamed = summary.withColumnRenamed(key, "_sk").withColumnRenamed(BUCKET, "_sb")
-    cond = F.col(key).eqNullSafe(F.col("_sk")) & F.col(BUCKET).eqNullSafe(F.col("_sb"))
-    return rows.join(renamed, cond, "left").drop("_sk", "_sb")
+def _output(df: DataFrame, joined: DataFrame, extra: list[Column], keep_buckets: bool) -> DataFrame:
+    """The input columns plus ``extra``; the bucket columns stay when asked, so a following
+    sequence step over the same key and time reuses this partitioning instead of shuffling."""
+    base = [c for c in df.columns if c not in PART]
+    return joined.select(*base, *(PART if keep_buckets else []), *extra)
 
 
 def previous_row(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], values: Sequence[str],
-                 prefix: str = "prev_", width: int = DAY_MICROS) -> DataFrame:
+                 prefix: str = "prev_", width: int = DAY_MICROS, keep_buckets: bool = False) -> DataFrame:
     """Add ``prefix + v`` for each value: the value of the key's previous row (null for the first)."""
-    return _neighbour(df, key, time, tiebreak, values, prefix, width, forward=False)
+    return _neighbour(df, key, time, tiebreak, values, prefix, width, False, keep_buckets)
 
 
 def next_row(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], values: Sequence[str],
-             prefix: str = "next_", width: int = DAY_MICROS) -> DataFrame:
+             prefix: str = "next_", width: int = DAY_MICROS, keep_buckets: bool = False) -> DataFrame:
     """Add ``prefix + v`` for each value: the value of the key's next row (null for the last)."""
-    return _neighbour(df, key, time, tiebreak, values, prefix, width, forward=True)
+    return _neighbour(df, key, time, tiebreak, values, prefix, width, True, keep_buckets)
 
 
 def _neighbour(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], values: Sequence[str],
-               prefix: str, width: int, forward: bool) -> DataFrame:
-    b = _bucketed(df, time, width)
-    inner = Window.partitionBy(key, BUCKET).orderBy(time, *tiebreak)
+               prefix: str, width: int, forward: bool, keep_buckets: bool) -> DataFrame:
+    b = _bucketed(df, key, time, width)
+    inner = Window.partitionBy(*PART).orderBy(time, *tiebreak)
     payload = F.struct(*[F.col(v).alias(v) for v in values])
     shift = F.lead if forward else F.lag
     local = b.withColumn("_near", shift(payload).over(inner))
-    # The edge row of every (key, bucket): first row when looking forward, last row otherwise.
-    edge_pick = F.min_by if forward else F.max_by
-    summary = b.groupBy(key, BUCKET).agg(edge_pick(payload, _order(time, tiebreak)).alias("_edge"))
-    across = Window.partitionBy(key).orderBy(BUCKET)
-    carried = summary.select(key, BUCKET, shift("_edge").over(across).alias("_carry"))
-    joined = _join_on_bucket(local, carried, key)
+    # The edge row of every (key, bucket) - first looking forward, last looking back - is found
+    # with a partial aggregate, so only one small row per key and bucket leaves each task.
+    pick = F.min_by if forward else F.max_by
+    edges = b.groupBy(*PART).agg(pick(payload, F.struct(time, *tiebreak)).alias("_edge"))
+    across = Window.partitionBy(*PART[:2]).orderBy(BUCKET)
+    carried = edges.select(*PART, shift("_edge").over(across).alias("_carry"))
+    joined = local.join(carried, PART, "left")
     near = F.coalesce(F.col("_near"), F.col("_carry"))
-    return joined.select(*df.columns, *[near.getField(v).alias(prefix + v) for v in values])
+    return _output(df, joined, [near.getField(v).alias(prefix + v) for v in values], keep_buckets)
 
 
 def running_sum(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], value: str, out: str,
-                width: int = DAY_MICROS) -> DataFrame:
+                width: int = DAY_MICROS, keep_buckets: bool = False) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
 
     Like a window sum it ignores nulls and is null while every value so far is null.
     """
-    b = _bucketed(df, time, width)
-    inner = (Window.partitionBy(key, BUCKET).orderBy(time, *tiebreak)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = (b.withColumn("_local", F.sum(value).over(inner))
-             .withColumn("_local_n", F.count(value).over(inner)))
-    summary = b.groupBy(key, BUCKET).agg(F.sum(value).alias("_total"), F.count(value).alias("_n"))
-    before = (Window.partitionBy(key).orderBy(BUCKET)
+    b = _bucketed(df, key, time, width)
+    inner = Window.partitionBy(*PART).orderBy(time, *tiebreak)
+    upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = (b.withColumn("_local", F.sum(value).over(upto))
+             .withColumn("_local_n", F.count(value).over(upto)))
+    # Bucket totals with a partial aggregate: one small row per key and bucket leaves each task.
+    totals = b.groupBy(*PART).agg(F.sum(value).alias("_total"), F.count(value).alias("_n"))
+    before = (Window.partitionBy(*PART[:2]).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = summary.select(key, BUCKET, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"),
-                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset_n"))
-    joined = _join_on_bucket(local, offsets, key)
+    offsets = totals.select(*PART, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"),
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset_n"))
+    joined = local.join(offsets, PART, "left")
     total = F.when(F.col("_offset_n") + F.col("_local_n") > 0,
                    F.col("_offset") + F.coalesce(F.col("_local"), F.lit(0)))
-    return joined.select(*df.columns, total.alias(out))
+    return _output(df, joined, [total.alias(out)], keep_buckets)
 
 
 def count_ahead(df: DataFrame, key: str, time: str, span_micros: int, out: str) -> DataFrame:

@@ -22,6 +22,14 @@ CASES = [
     ("region_event_counts", a.region_event_counts, a.REGION_EVENT_COUNTS_SQL),
     ("duplicate_event_deliveries", a.duplicate_event_deliveries, a.DUPLICATE_EVENT_DELIVERIES_SQL),
     ("metrics_rerun_changes", a.metrics_rerun_changes, a.METRICS_RERUN_CHANGES_SQL),
+    ("run_day_alignment", a.run_day_alignment, a.RUN_DAY_ALIGNMENT_SQL),
+    ("vessel_renames", a.vessel_renames, a.VESSEL_RENAMES_SQL),
+    ("anchorage_port_mapping", a.anchorage_port_mapping, a.ANCHORAGE_PORT_MAPPING_SQL),
+    ("landing_lateness", a.landing_lateness, a.LANDING_LATENESS_SQL),
+    ("missing_landings", a.missing_landings, a.MISSING_LANDINGS_SQL),
+    ("port_weekly_rollup", a.port_weekly_rollup, a.PORT_WEEKLY_ROLLUP_SQL),
+    ("vessel_type_mix_by_port", a.vessel_type_mix_by_port, a.VESSEL_TYPE_MIX_BY_PORT_SQL),
+    ("vessel_metrics_range", a.vessel_metrics_range, a.VESSEL_METRICS_RANGE_SQL),
     ("weather_hourly_upsert", w.weather_hourly_upsert, w.WEATHER_HOURLY_UPSERT_SQL),
     ("port_weather_daily", w.port_weather_daily, w.PORT_WEATHER_DAILY_SQL),
     ("impact_weather_asof", w.impact_weather_asof, w.IMPACT_WEATHER_ASOF_SQL),

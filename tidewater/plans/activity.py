@@ -23,7 +23,7 @@ from tidewater.operators import landings as ld
 from tidewater.operators import metrics as mt
 from tidewater.operators.metrics import VESSEL_KEY, activity_aggregates, is_active
 from tidewater.plans.lake import day_range, in_range
-from tidewater.plans.sql_fragments import CURRENT_ROWS, SILVER, port_of
+from tidewater.plans.sql_fragments import CURRENT_ROWS, SILVER, instant, port_of
 from tidewater.sources.tables import LandedInputs
 
 KINDS = ("port_visit", "loitering", "gap")
@@ -498,3 +498,81 @@ SELECT id AS event_id, count(*) AS deliveries, count(DISTINCT landing_id) AS lan
        count(DISTINCT (type, start, "end", vessel, port_visit, loitering, gap, eez_ids)) > 1 AS versions_differ
 FROM vessel_events WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
 """
+
+RUN_DAY_ALIGNMENT_SQL = f"""
+WITH {CURRENT_ROWS},
+r AS (SELECT run_date, CAST({instant('start')} AS DATE) AS d FROM cur WHERE vessel.id IS NOT NULL)
+SELECT run_date, count(*) AS "rows", count(*) FILTER (WHERE d = run_date) AS same_day,
+       count(*) FILTER (WHERE d < run_date) AS before_day, count(*) FILTER (WHERE d > run_date) AS after_day,
+       count(*) FILTER (WHERE d IS NULL) AS no_start
+FROM r GROUP BY run_date
+"""
+
+VESSEL_RENAMES_SQL = f"""
+WITH {CURRENT_ROWS}
+SELECT vessel.id AS vessel_id, list_sort(list(DISTINCT vessel.name)) AS names,
+       count(DISTINCT vessel.name) AS name_count
+FROM cur WHERE vessel.id IS NOT NULL AND vessel.name IS NOT NULL
+GROUP BY vessel.id HAVING count(DISTINCT vessel.name) >= 2
+"""
+
+ANCHORAGE_PORT_MAPPING_SQL = f"""
+WITH n AS (SELECT port_visit.startAnchorage.name AS anchorage_name, count(*) AS events
+           FROM vessel_events WHERE port_visit IS NOT NULL GROUP BY port_visit.startAnchorage.name)
+SELECT anchorage_name, {port_of('anchorage_name')} AS port, events FROM n
+"""
+
+LANDING_LATENESS_SQL = """
+WITH l AS (SELECT landing_id, request_region, run_date, landed_at, count(*) AS "rows"
+           FROM vessel_events GROUP BY landing_id, request_region, run_date, landed_at)
+SELECT landing_id, request_region, run_date, landed_at,
+       (epoch_us(landed_at) - epoch_us(CAST(run_date + 1 AS TIMESTAMP))) / 3600000000.0 AS lateness_hours,
+       row_number() OVER (PARTITION BY request_region, run_date ORDER BY landed_at, landing_id) > 1 AS relanding,
+       "rows"
+FROM l
+"""
+
+MISSING_LANDINGS_SQL = """
+WITH regions AS (SELECT DISTINCT request_region FROM vessel_events),
+span AS (SELECT CAST(unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY)) AS DATE) AS d
+         FROM vessel_events)
+SELECT r.request_region, s.d AS run_date FROM regions r CROSS JOIN span s
+WHERE NOT EXISTS (SELECT 1 FROM vessel_events e WHERE e.request_region = r.request_region AND e.run_date = s.d)
+"""
+
+PORT_WEEKLY_ROLLUP_SQL = f"""
+WITH {SILVER},
+p AS (SELECT *, {port_of('port_name')} AS port, CAST(date_trunc('week', run_date) AS DATE) AS week_start
+      FROM silver)
+SELECT port, week_start, CAST(2 - grouping(port) - grouping(week_start) AS INTEGER) AS level,
+       count(*) AS events, round(sum(port_visit_duration_hrs), 2) AS port_visit_hrs,
+       round(sum(loitering_duration_hrs), 2) AS loitering_hrs
+FROM p WHERE port <> 'Outros' GROUP BY ROLLUP (port, week_start)
+"""
+
+VESSEL_TYPE_MIX_BY_PORT_SQL = f"""
+WITH {SILVER},
+p AS (SELECT *, {port_of('port_name')} AS port FROM silver WHERE event_type = 'port_visit')
+SELECT port,
+       count(DISTINCT vessel_id) FILTER (WHERE vessel_type = 'cargo') AS cargo,
+       count(DISTINCT vessel_id) FILTER (WHERE vessel_type = 'fishing') AS fishing,
+       count(DISTINCT vessel_id) FILTER (WHERE vessel_type = 'carrier') AS carrier,
+       count(DISTINCT vessel_id) FILTER (WHERE vessel_type = 'tanker') AS tanker,
+       count(DISTINCT vessel_id) FILTER (WHERE vessel_type = 'passenger') AS passenger,
+       count(DISTINCT vessel_id) FILTER (WHERE vessel_type = 'support') AS support,
+       count(DISTINCT vessel_id) FILTER (WHERE vessel_type = 'other') AS other,
+       count(DISTINCT vessel_id) FILTER (WHERE vessel_type IS NULL OR vessel_type NOT IN
+         ('cargo', 'fishing', 'carrier', 'tanker', 'passenger', 'support', 'other')) AS other_type
+FROM p GROUP BY port
+"""
+
+VESSEL_METRICS_RANGE_SQL = f"""
+WITH {SILVER}
+SELECT vessel_id, vessel_name, vessel_type, count(DISTINCT run_date) AS days_active,
+       round(sum(port_visit_duration_hrs), 2) AS total_port_hrs,
+       round(sum(loitering_duration_hrs), 2) AS total_loitering_hrs,
+       count(*) FILTER (WHERE gap_is_intentional) AS intentional_gaps_count
+FROM silver GROUP BY vessel_id, vessel_name, vessel_type
+HAVING round(sum(port_visit_duration_hrs), 2) > 0 OR round(sum(loitering_duration_hrs), 2) > 0
+    OR count(*) FILTER (WHERE gap_is_intentional) > 0
+"""

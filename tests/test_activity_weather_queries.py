@@ -35,6 +35,13 @@ CASES = [
     ("impact_weather_asof", w.impact_weather_asof, w.IMPACT_WEATHER_ASOF_SQL),
     ("loitering_weather_exposure", w.loitering_weather_exposure, w.LOITERING_WEATHER_EXPOSURE_SQL),
     ("port_arrival_weather", w.port_arrival_weather, w.PORT_ARRIVAL_WEATHER_SQL),
+    ("event_validation_report", a.event_validation_report, a.EVENT_VALIDATION_REPORT_SQL),
+    ("event_time_quarantine", a.event_time_quarantine, a.EVENT_TIME_QUARANTINE_SQL),
+    ("weather_hourly_filled", w.weather_hourly_filled, w.WEATHER_HOURLY_FILLED_SQL),
+    ("wave_height_port_pivot", w.wave_height_port_pivot, w.WAVE_HEIGHT_PORT_PIVOT_SQL),
+    ("weather_hour_completeness", w.weather_hour_completeness, w.WEATHER_HOUR_COMPLETENESS_SQL),
+    ("impact_by_sea_state", w.impact_by_sea_state, w.IMPACT_BY_SEA_STATE_SQL),
+    ("impact_weather_coverage", w.impact_weather_coverage, w.IMPACT_WEATHER_COVERAGE_SQL),
     ("co_loitering_components", n.co_loitering_components, n.CO_LOITERING_COMPONENTS_SQL),
 ]
 

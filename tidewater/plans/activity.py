@@ -576,3 +576,29 @@ FROM silver GROUP BY vessel_id, vessel_name, vessel_type
 HAVING round(sum(port_visit_duration_hrs), 2) > 0 OR round(sum(loitering_duration_hrs), 2) > 0
     OR count(*) FILTER (WHERE gap_is_intentional) > 0
 """
+
+EVENT_VALIDATION_REPORT_SQL = f"""
+WITH {CURRENT_ROWS},
+r AS (SELECT *, {instant('start')} AS s, {instant('"end"')} AS e FROM cur),
+checks AS (
+  SELECT run_date, count(*) AS "rows",
+         count(*) FILTER (WHERE vessel IS NULL OR vessel.id IS NULL) AS null_vessel_id,
+         count(*) FILTER (WHERE s IS NULL) AS bad_start,
+         count(*) FILTER (WHERE "end" IS NULL) AS null_end,
+         count(*) FILTER (WHERE e < s) AS end_before_start,
+         count(*) FILTER (WHERE port_visit.durationHrs < 0 OR loitering.totalTimeHours < 0
+                          OR gap.durationHours < 0) AS negative_hours,
+         count(*) FILTER (WHERE type IS NULL OR type NOT IN ('port_visit', 'loitering', 'gap')) AS unknown_type
+  FROM r GROUP BY run_date),
+uniq AS (SELECT run_date, count(*) AS n FROM (SELECT DISTINCT * FROM cur) GROUP BY run_date)
+SELECT c.*, c."rows" - u.n AS repeated_rows FROM checks c JOIN uniq u USING (run_date)
+"""
+
+EVENT_TIME_QUARANTINE_SQL = f"""
+WITH {CURRENT_ROWS},
+r AS (SELECT landing_id, run_date, id AS event_id, start, "end", {instant('start')} AS s,
+             {instant('"end"')} AS e FROM cur)
+SELECT landing_id, run_date, event_id, start, "end",
+       CASE WHEN s IS NULL THEN 'bad_start' ELSE 'end_before_start' END AS reason
+FROM r WHERE s IS NULL OR e < s
+"""

@@ -21,7 +21,7 @@ from tidewater.functions.values import round2
 from tidewater.operators import events as ev
 from tidewater.operators import impact as im
 from tidewater.operators import weather as wx
-from tidewater.plans.lake import operational_impact
+from tidewater.plans.lake import OPERATIONAL_IMPACT_SQL, operational_impact
 from tidewater.plans.sql_fragments import LATEST_VERSION, SILVER, SILVER_WEATHER, hourly, port_of
 from tidewater.sources.lake import present_days
 from tidewater.sources.tables import LandedInputs
@@ -286,3 +286,81 @@ SELECT run_date, port_name, count(*) AS hours,
        max(wind_speed_kmh) AS max_wind_kmh, avg(wind_speed_kmh) AS avg_wind_kmh
 FROM silver_weather GROUP BY run_date, port_name
 """
+
+WEATHER_HOURLY_FILLED_SQL = f"""
+WITH {UPSERT},
+span AS (SELECT port_name, min(weather_timestamp) AS lo, max(weather_timestamp) AS hi FROM up GROUP BY port_name),
+grid AS (SELECT port_name, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS weather_timestamp FROM span),
+g AS (SELECT grid.port_name, grid.weather_timestamp, u.wave_height_m AS w, u.wind_speed_kmh AS k,
+             u.ocean_current_kmh AS c, u.port_name IS NOT NULL AS has_row
+      FROM grid LEFT JOIN up u USING (port_name, weather_timestamp)),
+n AS (
+  SELECT *,
+         last_value(w IGNORE NULLS) OVER back AS w_v0,
+         last_value(CASE WHEN w IS NOT NULL THEN weather_timestamp END IGNORE NULLS) OVER back AS w_t0,
+         first_value(w IGNORE NULLS) OVER ahead AS w_v1,
+         first_value(CASE WHEN w IS NOT NULL THEN weather_timestamp END IGNORE NULLS) OVER ahead AS w_t1,
+         last_value(k IGNORE NULLS) OVER back AS k_v0,
+         last_value(CASE WHEN k IS NOT NULL THEN weather_timestamp END IGNORE NULLS) OVER back AS k_t0,
+         first_value(k IGNORE NULLS) OVER ahead AS k_v1,
+         first_value(CASE WHEN k IS NOT NULL THEN weather_timestamp END IGNORE NULLS) OVER ahead AS k_t1,
+         last_value(c IGNORE NULLS) OVER back AS c_v0,
+         last_value(CASE WHEN c IS NOT NULL THEN weather_timestamp END IGNORE NULLS) OVER back AS c_t0,
+         first_value(c IGNORE NULLS) OVER ahead AS c_v1,
+         first_value(CASE WHEN c IS NOT NULL THEN weather_timestamp END IGNORE NULLS) OVER ahead AS c_t1
+  FROM g
+  WINDOW back AS (PARTITION BY port_name ORDER BY weather_timestamp ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         ahead AS (PARTITION BY port_name ORDER BY weather_timestamp ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT port_name, weather_timestamp,
+       coalesce(w, CASE WHEN w_t1 = w_t0 THEN w_v0 ELSE w_v0 + (w_v1 - w_v0)
+                * (epoch_us(weather_timestamp) - epoch_us(w_t0)) / (epoch_us(w_t1) - epoch_us(w_t0)) END) AS wave_height_m,
+       coalesce(k, CASE WHEN k_t1 = k_t0 THEN k_v0 ELSE k_v0 + (k_v1 - k_v0)
+                * (epoch_us(weather_timestamp) - epoch_us(k_t0)) / (epoch_us(k_t1) - epoch_us(k_t0)) END) AS wind_speed_kmh,
+       coalesce(c, CASE WHEN c_t1 = c_t0 THEN c_v0 ELSE c_v0 + (c_v1 - c_v0)
+                * (epoch_us(weather_timestamp) - epoch_us(c_t0)) / (epoch_us(c_t1) - epoch_us(c_t0)) END) AS ocean_current_kmh,
+       NOT (has_row AND w IS NOT NULL AND k IS NOT NULL AND c IS NOT NULL) AS filled
+FROM n
+"""
+
+WAVE_HEIGHT_PORT_PIVOT_SQL = f"""
+WITH {UPSERT}
+SELECT weather_timestamp,
+       max(wave_height_m) FILTER (WHERE port_name = 'Itaqui') AS itaqui,
+       max(wave_height_m) FILTER (WHERE port_name = 'Suape') AS suape,
+       max(wave_height_m) FILTER (WHERE port_name = 'Santos') AS santos,
+       max(wave_height_m) FILTER (WHERE port_name = 'Paranagua') AS paranagua,
+       max(wave_height_m) FILTER (WHERE port_name = 'Rio Grande') AS rio_grande
+FROM up GROUP BY weather_timestamp
+"""
+
+WEATHER_HOUR_COMPLETENESS_SQL = f"""
+WITH {SILVER_WEATHER},
+days AS (SELECT DISTINCT run_date FROM weather_responses),
+grid AS (SELECT d.run_date, p.port_name FROM days d CROSS JOIN ports p),
+last_status AS (SELECT run_date, port_name, status FROM weather_responses QUALIFY row_number() OVER (
+                  PARTITION BY run_date, port_name ORDER BY landed_at DESC, landing_id DESC) = 1),
+counts AS (SELECT run_date, port_name, count(*) AS responses FROM weather_responses GROUP BY run_date, port_name),
+valid AS (SELECT run_date, port_name, count(DISTINCT weather_timestamp) AS v FROM silver_weather
+          GROUP BY run_date, port_name)
+SELECT g.run_date, g.port_name, l.status, coalesce(v.v, 0) AS valid_hours, 24 - coalesce(v.v, 0) AS missing_hours,
+       coalesce(c.responses, 0) AS responses
+FROM grid g LEFT JOIN last_status l USING (run_date, port_name) LEFT JOIN counts c USING (run_date, port_name)
+LEFT JOIN valid v USING (run_date, port_name)
+"""
+
+IMPACT_BY_SEA_STATE_SQL = f"""
+WITH impact AS ({OPERATIONAL_IMPACT_SQL})
+SELECT port, CASE WHEN wave_height_m IS NULL THEN 'unknown' WHEN wave_height_m < 1.0 THEN 'calm'
+                  WHEN wave_height_m < 2.5 THEN 'moderate' ELSE 'rough' END AS sea_state,
+       count(*) AS events, round(sum(loitering_duration_hrs), 2) AS loitering_hrs, avg(wind_speed_kmh) AS avg_wind_kmh
+FROM impact GROUP BY ALL
+"""
+
+IMPACT_WEATHER_COVERAGE_SQL = f"""
+WITH impact AS ({OPERATIONAL_IMPACT_SQL})
+SELECT run_date, port, count(*) AS impact_rows,
+       count(*) FILTER (WHERE wave_height_m IS NOT NULL OR wind_speed_kmh IS NOT NULL) AS with_weather,
+       count(*) FILTER (WHERE loitering_start IS NULL) AS null_start,
+       count(*) FILTER (WHERE wave_height_m IS NOT NULL OR wind_speed_kmh IS NOT NULL) / count(*) AS coverage
+FROM impact GROUP BY run_date, port
+"""

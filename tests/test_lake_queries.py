@@ -27,3 +27,16 @@ CASES = [
 def test_matches_reference_sql(spark, tables, folder, name, query, sql):
     path = tables(folder)
     check_against_sql(query(spark, path), duck(path), sql, tol=MIDPOINT, label=f"{name} {folder}")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,sql", [
+    ("silver_events", lake.silver_events, lake.SILVER_EVENTS_SQL),
+    ("silver_weather", lake.silver_weather, lake.SILVER_WEATHER_SQL),
+    ("bronze_weather", lake.bronze_weather, lake.BRONZE_WEATHER_SQL),
+], ids=["silver_events", "silver_weather", "bronze_weather"])
+def test_tables_match_reference_sql(spark, tables, folder, name, query, sql):
+    path = tables(folder)
+    df = query(spark, path)
+    columns = [c for c in df.columns if c != "ingested_at"]
+    check_against_sql(df, duck(path), sql, columns=columns, label=f"{name} {folder}")

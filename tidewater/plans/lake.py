@@ -30,7 +30,7 @@ from tidewater.operators import impact as im
 from tidewater.operators import landings as ld
 from tidewater.operators import metrics as mt
 from tidewater.operators import weather as wx
-from tidewater.plans.sql_fragments import CURRENT_ROWS, SILVER, SILVER_WEATHER, port_of
+from tidewater.plans.sql_fragments import CURRENT_ROWS, LATEST_WEATHER, SILVER, SILVER_WEATHER, port_of
 from tidewater.sources.lake import present_days, read_days, write_days
 from tidewater.sources.tables import LandedInputs
 
@@ -348,3 +348,20 @@ FROM event_pages
 WHERE status <> 200 OR NOT json_valid(body) OR json_type(body) <> 'OBJECT'
    OR json_type(body, '$.entries') IS DISTINCT FROM 'ARRAY'
 """
+
+BRONZE_WEATHER_SQL = f"""
+WITH {LATEST_WEATHER}
+SELECT run_date, port_name, landing_id, hourly FROM latest_resp WHERE status = 200
+"""
+
+# Silver tables without their processing-time column, which no other engine can reproduce.
+SILVER_EVENTS_SQL = f"""
+WITH {SILVER}
+SELECT * FROM silver
+"""
+
+SILVER_WEATHER_SQL = f"""
+WITH {SILVER_WEATHER}
+SELECT run_date, port_name, weather_timestamp, wave_height_m, wind_speed_kmh, ocean_current_kmh
+FROM silver_weather
+"""

@@ -114,3 +114,21 @@ def test_port_rules_ignore_case_only(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(PortRules.default().port_of("n")).collect()]
     assert got == ["Santos", "Itaqui", "Outros", "Paranagua", "Paranagua", "Outros", "Outros"]
+
+
+def test_nearest_rank_percentiles_exact_with_coarse_bounds(spark):
+    from tidewater.operators.intervals import nearest_rank_percentiles
+    rng = random.Random(5)
+    # A hot group, a small one, a null group key, repeated values and null values.
+    rows = [("hot", float(rng.randrange(0, 5000)) / 10) for _ in range(30000)]
+    rows += [("small", float(v)) for v in (3, 1, 2, 2, 9)] + [(None, 4.0), (None, 5.0), ("small", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p0": 0.0}
+    got = {r.g: (r.p50, r.p90, r.p99, r.p0)
+           for r in nearest_rank_percentiles(df, ["g"], "v", quantiles, accuracy=100).collect()}
+    want = {}
+    for g in {k for k, _ in rows}:
+        ordered = sorted(v for k, v in rows if k == g and v is not None)
+        n = len(ordered)
+        want[g] = tuple(ordered[max(1, -(-int(round(q * n * 1e6)) // 1000000)) - 1] for q in quantiles.values())
+    assert got == want

@@ -43,6 +43,7 @@ CASES = [
     ("impact_by_sea_state", w.impact_by_sea_state, w.IMPACT_BY_SEA_STATE_SQL),
     ("impact_weather_coverage", w.impact_weather_coverage, w.IMPACT_WEATHER_COVERAGE_SQL),
     ("select_feed_events", a.select_feed_events, a.SELECT_FEED_EVENTS_SQL),
+    ("berth_waiting_weather", w.berth_waiting_weather, w.BERTH_WAITING_WEATHER_SQL),
     ("co_loitering_components", n.co_loitering_components, n.CO_LOITERING_COMPONENTS_SQL),
 ]
 

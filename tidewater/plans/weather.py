@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.functions.ports import UNKNOWN_PORT
-from tidewater.functions.times import HOUR_MICROS, floor_hour
+from tidewater.functions.times import DAY_MICROS, HOUR_MICROS, floor_hour
 from tidewater.functions.values import round2
 from tidewater.operators import events as ev
 from tidewater.operators import impact as im
@@ -223,6 +223,52 @@ def loitering_weather_exposure(spark: SparkSession, tables_dir: str) -> DataFram
                     "max_wave_m", "max_wind_kmh"))
 
 
+
+def berth_waiting_weather(spark: SparkSession, tables_dir: str, hours_before: int = 24) -> DataFrame:
+    """Port visits at known ports with the loitering that preceded them and the sea meanwhile.
+
+    For every port visit (latest version of each event) at a known port: the
+    same vessel's loitering events that ended within ``hours_before`` hours
+    before arrival (count and rounded hours: time spent waiting at anchor), and
+    the worst waves and wind at that port over the hours before arrival -
+    whether rough seas held ships back. Loitering is matched by a join on
+    (vessel, UTC day of its end) against the one or two days each waiting
+    window touches, so no pairs beyond the window form; each visit expands to
+    at most ``hours_before + 1`` port-hours for the weather join.
+    """
+    t = LandedInputs(spark, tables_dir)
+    versions = ev.event_versions(t.vessel_events)
+    span = hours_before * HOUR_MICROS
+    visits = (versions.where((F.col("event_type") == "port_visit") & F.col("vessel_id").isNotNull()
+                             & F.col("start_timestamp").isNotNull())
+              .select("event_id", "vessel_id", t.port_rules.port_of("port_name").alias("port"),
+                      F.col("start_timestamp").alias("arrival"))
+              .where(F.col("port") != UNKNOWN_PORT))
+    window_start = F.timestamp_micros(F.unix_micros("arrival") - F.lit(span))
+    days = visits.select("event_id", "vessel_id", "arrival", F.explode(F.sequence(
+        F.floor(F.unix_micros(window_start) / DAY_MICROS), F.floor(F.unix_micros("arrival") / DAY_MICROS))).alias("_day"))
+    loitering = (versions.where((F.col("loitering_duration_hrs") > 0) & F.col("vessel_id").isNotNull()
+                                & F.col("end_timestamp").isNotNull())
+                 .select("vessel_id", F.col("end_timestamp").alias("_end"),
+                         F.col("loitering_duration_hrs").alias("_hrs"),
+                         F.floor(F.unix_micros("end_timestamp") / DAY_MICROS).alias("_day")))
+    waiting = (days.join(loitering, ["vessel_id", "_day"])
+               .where((F.unix_micros("_end") >= F.unix_micros("arrival") - F.lit(span))
+                      & (F.col("_end") <= F.col("arrival")))
+               .groupBy("event_id").agg(F.count(F.lit(1)).alias("waiting_events"),
+                                        round2(F.sum("_hrs")).alias("waiting_hrs")))
+    hours = visits.select("event_id", "port", F.explode(F.sequence(
+        floor_hour(window_start), floor_hour("arrival"), F.expr("INTERVAL 1 HOUR"))).alias("weather_timestamp"))
+    weather = wx.weather_hourly_upsert(t.weather_responses).select(
+        F.col("port_name").alias("port"), "weather_timestamp", "wave_height_m", "wind_speed_kmh")
+    sea = (hours.join(im.weather_side(weather), ["port", "weather_timestamp"])
+           .groupBy("event_id").agg(F.max("wave_height_m").alias("max_wave_before_m"),
+                                    F.max("wind_speed_kmh").alias("max_wind_before_kmh")))
+    return (visits.join(waiting, "event_id", "left").join(sea, "event_id", "left")
+            .select("event_id", "vessel_id", "port", "arrival",
+                    F.coalesce("waiting_events", F.lit(0)).cast("long").alias("waiting_events"),
+                    "waiting_hrs", "max_wave_before_m", "max_wind_before_kmh"))
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 UPSERT = hourly("h", "port_name, landing_id, landed_at", "weather_responses") + """,
@@ -364,3 +410,21 @@ SELECT run_date, port, count(*) AS impact_rows,
        count(*) FILTER (WHERE wave_height_m IS NOT NULL OR wind_speed_kmh IS NOT NULL) / count(*) AS coverage
 FROM impact GROUP BY run_date, port
 """
+
+BERTH_WAITING_WEATHER_SQL = f"""
+WITH {LATEST_VERSION}, {UPSERT},
+v AS (SELECT event_id, vessel_id, {port_of('port_name')} AS port, start_timestamp AS arrival FROM lev
+      WHERE event_type = 'port_visit' AND vessel_id IS NOT NULL AND start_timestamp IS NOT NULL),
+l AS (SELECT vessel_id, end_timestamp AS l_end, loitering_duration_hrs AS h FROM lev
+      WHERE loitering_duration_hrs > 0 AND vessel_id IS NOT NULL AND end_timestamp IS NOT NULL),
+wait AS (SELECT v.event_id, count(l.h) AS n, round(sum(l.h), 2) AS hrs FROM v LEFT JOIN l
+           ON l.vessel_id = v.vessel_id AND l.l_end BETWEEN v.arrival - INTERVAL 24 HOUR AND v.arrival
+         GROUP BY v.event_id),
+sea AS (SELECT v.event_id, max(u.wave_height_m) AS wave, max(u.wind_speed_kmh) AS wind FROM v LEFT JOIN up u
+          ON u.port_name = v.port AND u.weather_timestamp BETWEEN date_trunc('hour', v.arrival - INTERVAL 24 HOUR)
+                                                              AND date_trunc('hour', v.arrival)
+        GROUP BY v.event_id)
+SELECT v.event_id, v.vessel_id, v.port, v.arrival, wait.n AS waiting_events, wait.hrs AS waiting_hrs,
+       sea.wave AS max_wave_before_m, sea.wind AS max_wind_before_kmh
+FROM v JOIN wait USING (event_id) JOIN sea USING (event_id) WHERE v.port <> 'Outros'
+"""

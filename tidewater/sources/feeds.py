@@ -6,7 +6,7 @@ there; the weather feed has one partition per day holding one request per
 port. Each yields the raw responses, shaped like the landed ``event_pages``
 and ``weather_responses`` tables, and the lake jobs take it from there.
 
-Paging follows the feed's contract: ask for ``limit`` entries from
+Paging follows the feed's rules: ask for ``limit`` entries from
 ``offset``, continue while pages come back full, stop at the first short page;
 an error status ends the request, and is kept as a row so audits and
 quarantine see it. The transport is pluggable: ``http`` (bearer token read

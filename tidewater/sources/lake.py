@@ -4,8 +4,8 @@ A job writes the days it processed with dynamic partition overwrite, so other
 days stay as they are. Days that were processed but produced no rows are
 emptied explicitly, because dynamic overwrite only touches days that appear in
 the data. Per-day row counts come from the write job itself through
-``DataFrame.observe``, so nothing is computed twice and no rows reach the
-driver: only the list of processed dates and one count per date do.
+``DataFrame.observe``, so nothing is computed twice and no rows are collected:
+only the list of processed dates and one count per date come back.
 """
 
 from __future__ import annotations

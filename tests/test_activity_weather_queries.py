@@ -44,6 +44,7 @@ CASES = [
     ("impact_weather_coverage", w.impact_weather_coverage, w.IMPACT_WEATHER_COVERAGE_SQL),
     ("select_feed_events", a.select_feed_events, a.SELECT_FEED_EVENTS_SQL),
     ("berth_waiting_weather", w.berth_waiting_weather, w.BERTH_WAITING_WEATHER_SQL),
+    ("weather_waiting_effect", w.weather_waiting_effect, w.WEATHER_WAITING_EFFECT_SQL),
     ("co_loitering_components", n.co_loitering_components, n.CO_LOITERING_COMPONENTS_SQL),
 ]
 

@@ -269,6 +269,26 @@ def berth_waiting_weather(spark: SparkSession, tables_dir: str, hours_before: in
                     F.coalesce("waiting_events", F.lit(0)).cast("long").alias("waiting_events"),
                     "waiting_hrs", "max_wave_before_m", "max_wind_before_kmh"))
 
+def weather_waiting_effect(spark: SparkSession, tables_dir: str, hours_before: int = 24) -> DataFrame:
+    """Waiting at anchor before berthing per known port and sea-state band of the day before.
+
+    Port visits from ``berth_waiting_weather`` are grouped by port and by the
+    band of the worst wave height in the ``hours_before`` hours before arrival
+    ('unknown' when no weather hour matched). Per group: visits, visits that
+    waited (loitering ended in the window), the share that waited, mean waiting
+    hours over all visits (a visit without waiting counts 0) and over waiting
+    visits only. A rough-sea band with longer waits suggests weather held ships
+    back. The groups are few; partial aggregation keeps a hot port cheap.
+    """
+    visits = berth_waiting_weather(spark, tables_dir, hours_before)
+    waited = F.col("waiting_events") > 0
+    return (visits.groupBy("port", sea_state("max_wave_before_m").alias("sea_state"))
+            .agg(F.count(F.lit(1)).alias("visits"),
+                 F.count_if(waited).alias("visits_waiting"),
+                 F.avg(F.coalesce("waiting_hrs", F.lit(0.0))).alias("mean_waiting_hrs"),
+                 F.avg(F.when(waited, F.col("waiting_hrs"))).alias("mean_hrs_when_waiting"))
+            .withColumn("waiting_share", F.col("visits_waiting") / F.col("visits")))
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 UPSERT = hourly("h", "port_name, landing_id, landed_at", "weather_responses") + """,
@@ -428,3 +448,15 @@ SELECT v.event_id, v.vessel_id, v.port, v.arrival, wait.n AS waiting_events, wai
        sea.wave AS max_wave_before_m, sea.wind AS max_wind_before_kmh
 FROM v JOIN wait USING (event_id) JOIN sea USING (event_id) WHERE v.port <> 'Outros'
 """
+
+WEATHER_WAITING_EFFECT_SQL = f"""
+WITH b AS ({BERTH_WAITING_WEATHER_SQL}),
+g AS (SELECT port, CASE WHEN max_wave_before_m IS NULL THEN 'unknown' WHEN max_wave_before_m < 1.0 THEN 'calm'
+                        WHEN max_wave_before_m < 2.5 THEN 'moderate' ELSE 'rough' END AS sea_state,
+             waiting_events, waiting_hrs FROM b)
+SELECT port, sea_state, count(*) AS visits, count(*) FILTER (WHERE waiting_events > 0) AS visits_waiting,
+       avg(coalesce(waiting_hrs, 0.0)) AS mean_waiting_hrs,
+       avg(CASE WHEN waiting_events > 0 THEN waiting_hrs END) AS mean_hrs_when_waiting,
+       count(*) FILTER (WHERE waiting_events > 0) / count(*) AS waiting_share
+FROM g GROUP BY port, sea_state
+"""

@@ -45,6 +45,7 @@ CASES = [
     ("select_feed_events", a.select_feed_events, a.SELECT_FEED_EVENTS_SQL),
     ("berth_waiting_weather", w.berth_waiting_weather, w.BERTH_WAITING_WEATHER_SQL),
     ("weather_waiting_effect", w.weather_waiting_effect, w.WEATHER_WAITING_EFFECT_SQL),
+    ("port_call_chain", w.port_call_chain, w.PORT_CALL_CHAIN_SQL),
     ("co_loitering_components", n.co_loitering_components, n.CO_LOITERING_COMPONENTS_SQL),
 ]
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidewater.functions.ports import UNKNOWN_PORT
-from tidewater.functions.times import DAY_MICROS, HOUR_MICROS, floor_hour
+from tidewater.functions.times import DAY_MICROS, HOUR_MICROS, floor_hour, hours_between
 from tidewater.functions.values import round2
 from tidewater.operators import events as ev
 from tidewater.operators import impact as im
+from tidewater.operators import sequence as sq
 from tidewater.operators import weather as wx
 from tidewater.plans.lake import OPERATIONAL_IMPACT_SQL, operational_impact
 from tidewater.plans.sql_fragments import LATEST_VERSION, SILVER, SILVER_WEATHER, hourly, port_of
@@ -289,6 +290,48 @@ def weather_waiting_effect(spark: SparkSession, tables_dir: str, hours_before: i
                  F.avg(F.when(waited, F.col("waiting_hrs"))).alias("mean_hrs_when_waiting"))
             .withColumn("waiting_share", F.col("visits_waiting") / F.col("visits")))
 
+def port_call_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vessel's port calls in order, with the passage to the next call and the sea at both ends.
+
+    One row per port visit (latest version of each event) with a vessel and a
+    start: its place in the vessel's sequence of calls (1 for the first, by
+    start then event id), the next call's event, port and start, the hours at
+    sea from this call's end to the next call's start, and the waves and wind
+    of the departure hour at this port and of the arrival hour at the next one
+    (from the upserted hourly weather; null when that port or hour has none).
+    The last call of a vessel has no next call; hours at sea are negative when
+    the next call starts before this one ends (overlapping records). The ordering runs per (vessel,
+    UTC day) with the edges carried across days, so a vessel with a large share
+    of all calls is not held by one task.
+    """
+    t = LandedInputs(spark, tables_dir)
+    visits = (ev.event_versions(t.vessel_events)
+              .where((F.col("event_type") == "port_visit") & F.col("vessel_id").isNotNull()
+                     & F.col("start_timestamp").isNotNull())
+              .select("event_id", "vessel_id", t.port_rules.port_of("port_name").alias("port"),
+                      "start_timestamp", "end_timestamp", F.lit(1).alias("_one")))
+    chained = sq.next_row(visits, "vessel_id", "start_timestamp", ["event_id"],
+                          ["event_id", "port", "start_timestamp"], prefix="next_", keep_buckets=True)
+    numbered = sq.running_sum(chained, "vessel_id", "start_timestamp", ["event_id"], "_one", "call_number")
+    weather = im.weather_side(wx.weather_hourly_upsert(t.weather_responses).select(
+        F.col("port_name").alias("_wport"), F.col("weather_timestamp").alias("_whour"),
+        "wave_height_m", "wind_speed_kmh"))
+    dep = weather.select("_wport", "_whour", F.col("wave_height_m").alias("departure_wave_m"),
+                         F.col("wind_speed_kmh").alias("departure_wind_kmh"))
+    arr = weather.select(F.col("_wport").alias("_aport"), F.col("_whour").alias("_ahour"),
+                         F.col("wave_height_m").alias("arrival_wave_m"),
+                         F.col("wind_speed_kmh").alias("arrival_wind_kmh"))
+    joined = (numbered
+              .join(dep, (F.col("port") == F.col("_wport")) & (floor_hour("end_timestamp") == F.col("_whour")), "left")
+              .join(arr, (F.col("next_port") == F.col("_aport"))
+                    & (floor_hour("next_start_timestamp") == F.col("_ahour")), "left"))
+    return joined.select(
+        "vessel_id", F.col("call_number").cast("long").alias("call_number"), "event_id", "port",
+        F.col("start_timestamp").alias("arrival"), F.col("end_timestamp").alias("departure"),
+        "next_event_id", "next_port", F.col("next_start_timestamp").alias("next_arrival"),
+        round2(hours_between("next_start_timestamp", "end_timestamp")).alias("hours_at_sea"),
+        "departure_wave_m", "departure_wind_kmh", "arrival_wave_m", "arrival_wind_kmh")
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 UPSERT = hourly("h", "port_name, landing_id, landed_at", "weather_responses") + """,
@@ -460,3 +503,20 @@ SELECT port, sea_state, count(*) AS visits, count(*) FILTER (WHERE waiting_event
        count(*) FILTER (WHERE waiting_events > 0) / count(*) AS waiting_share
 FROM g GROUP BY port, sea_state
 """
+
+PORT_CALL_CHAIN_SQL = f"""
+WITH {LATEST_VERSION}, {UPSERT},
+v AS (SELECT event_id, vessel_id, {port_of('port_name')} AS port, start_timestamp, end_timestamp FROM lev
+      WHERE event_type = 'port_visit' AND vessel_id IS NOT NULL AND start_timestamp IS NOT NULL),
+c AS (SELECT *, row_number() OVER w AS call_number, lead(event_id) OVER w AS next_event_id,
+             lead(port) OVER w AS next_port, lead(start_timestamp) OVER w AS next_arrival
+      FROM v WINDOW w AS (PARTITION BY vessel_id ORDER BY start_timestamp, event_id))
+SELECT c.vessel_id, c.call_number, c.event_id, c.port, c.start_timestamp AS arrival, c.end_timestamp AS departure,
+       c.next_event_id, c.next_port, c.next_arrival,
+       round((epoch_us(c.next_arrival) - epoch_us(c.end_timestamp)) / 3600e6, 2) AS hours_at_sea,
+       d.wave_height_m AS departure_wave_m, d.wind_speed_kmh AS departure_wind_kmh,
+       a.wave_height_m AS arrival_wave_m, a.wind_speed_kmh AS arrival_wind_kmh
+FROM c
+LEFT JOIN up d ON d.port_name = c.port AND d.weather_timestamp = date_trunc('hour', c.end_timestamp)
+LEFT JOIN up a ON a.port_name = c.next_port AND a.weather_timestamp = date_trunc('hour', c.next_arrival)
+"""

@@ -11,11 +11,6 @@ from tidewater.functions.times import floor_hour
 IMPACT_COLUMNS = ["run_date", "vessel_name", "port", "loitering_start", "loitering_duration_hrs",
                   "wave_height_m", "wind_speed_kmh"]
 
-# Largest hourly weather table broadcast to the event side. Weather has one row
-# per port and hour, so a year at a few dozen ports stays far below this.
-BROADCAST_WEATHER_ROWS = 5_000_000
-
-
 def ready_days(vessel_events: DataFrame, weather_responses: DataFrame) -> DataFrame:
     """Per run date present in either input: has_events, has_weather and ready (both)."""
     ev = vessel_events.select("run_date").distinct().withColumn("has_events", F.lit(True))
@@ -37,10 +32,15 @@ def known_port_loitering(silver: DataFrame, rules: PortRules) -> DataFrame:
             .where((F.col("port") != UNKNOWN_PORT) & (F.col("loitering_duration_hrs") > 0)))
 
 
-def weather_side(silver_weather: DataFrame, max_rows: int = BROADCAST_WEATHER_ROWS) -> DataFrame:
-    """The hourly weather, marked for broadcast when its measured size allows."""
-    rows = silver_weather.count()
-    return F.broadcast(silver_weather) if rows <= max_rows else silver_weather
+def weather_side(silver_weather: DataFrame) -> DataFrame:
+    """The hourly weather side of an enrichment join, left to adaptive execution.
+
+    No eager count: the weather is one row per port and hour, and adaptive
+    execution measures the shuffled weather stage at run time and switches to a
+    broadcast join only when it is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``
+    (set in :data:`tidewater.session.JOB_OPTIONS`); above it the sort-merge join stays.
+    """
+    return silver_weather
 
 
 def join_start_hour_weather(events: DataFrame, silver_weather: DataFrame,

@@ -2,8 +2,8 @@
 
 Weather has one row per port and hour, so it stays small whatever the event
 volume; joins against it are equi-joins on (port, hour bucket) and the weather
-side is broadcast only after its row count is checked
-(:func:`tidewater.operators.impact.weather_side`). Time-range matches (as-of
+side is broadcast only when adaptive execution measures it under the run-time
+broadcast threshold (:func:`tidewater.operators.impact.weather_side`). Time-range matches (as-of
 within three hours, exposure over an event's duration) expand each event into
 the few hour buckets it can match instead of pairing events with every
 weather row of the port.

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 # SQL options that make results independent of the host and of the defaults of
 # the Spark version: UTC session time, microsecond Parquet timestamps, dynamic
 # partition overwrite (a rerun replaces only its own days) and adaptive
-# execution with skew handling for hot vessels and hot anchorages. Stream state
+# execution with skew handling for hot vessels and hot anchorages, and a
+# run-time broadcast only for join sides measured under 64 MB. Stream state
 # lives in RocksDB, so the seen ids of a deduplicating stream are kept on disk
 # rather than in executor memory.
 JOB_OPTIONS = {
@@ -19,6 +20,7 @@ JOB_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

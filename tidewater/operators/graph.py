@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
 
 def linked_memberships(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Distinct (member, group) rows of groups holding at least two different members."""
@@ -27,15 +25,16 @@ def linked_memberships(memberships: DataFrame, member: str, group: str) -> DataF
     return distinct.join(spread, group, "left_semi")
 
 
-def connected_components(memberships: DataFrame, member: str = "member", group: str = "group",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(memberships: DataFrame, member: str = "member", group: str = "group") -> DataFrame:
     """(member, component, component_size) for members sharing a group with another member.
 
-    ``component`` is the smallest member id of the component.
+    ``component`` is the smallest member id of the component. The rounds go on
+    until a round changes no label.
     """
     edges = linked_memberships(memberships, member, group).checkpoint()
     labels = edges.select(member).distinct().withColumn("label", F.col(member)).checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         group_label = (edges.join(labels, member).groupBy(group).agg(F.min("label").alias("label")))
         member_label = (edges.join(group_label, group).groupBy(member).agg(F.min("label").alias("hop")))
         jumped = (member_label.join(labels.select(F.col(member).alias("hop"), F.col("label").alias("hop_label")),
@@ -45,12 +44,8 @@ def connected_components(memberships: DataFrame, member: str = "member", group:
                 .select(member, F.least("label", "next").alias("label"),
                         (F.least("label", "next") != F.col("label")).alias("_changed"))
                 .checkpoint())
-        changed = step.where("_changed").limit(1).count()
+        changed = not step.where("_changed").isEmpty()
         labels = step.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select(member, F.col("label").alias("component"), "component_size"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 import pytest
 
 from tests.conftest import duck
@@ -26,7 +28,7 @@ def test_distinct_vessel_estimates(spark, tables, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
-def test_loitering_quantiles_within_rank_error(spark, tables, folder):
+def test_loitering_quantiles_are_nearest_ranks(spark, tables, folder):
     path = tables(folder)
     values = {}
     for port, hours in duck(path).sql(f"""
@@ -42,11 +44,7 @@ def test_loitering_quantiles_within_rank_error(spark, tables, folder):
         n = len(ordered)
         assert r.events == n
         for q, v in ((0.5, r.p50_hrs), (0.9, r.p90_hrs), (0.99, r.p99_hrs)):
-            ranks = [i + 1 for i, x in enumerate(ordered) if x == v]
-            # No rank lies closer than half a rank to q*n when q*n ends in .5, so small groups
-            # are allowed half a rank; the 1e-9 absorbs floating-point error in q*n.
-            allowed = max(0.01 * n, 0.5) + 1e-9
-            assert ranks and min(abs(rank - q * n) for rank in ranks) <= allowed, (r.port, q)
+            assert v == ordered[max(ceil(q * n), 1) - 1], (r.port, q)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])

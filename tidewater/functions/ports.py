@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 UNKNOWN_PORT = "Outros"
 
-# The largest alias table accepted: the rules become one CASE expression, so
-# their number must stay small. Larger tables are rejected, not truncated.
-MAX_RULES = 1000
-
 # Default rules (rule_order, pattern, port), used when no alias table is given.
 DEFAULT_RULES = (
     (1, "itaqui", "Itaqui"),
@@ -49,10 +45,8 @@ class PortRules:
 
     @classmethod
     def from_table(cls, aliases: DataFrame) -> "PortRules":
-        """Read the rules from an alias table with a checked, small size."""
-        rows = aliases.select("rule_order", "pattern", "port_name").limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"port alias table has more than {MAX_RULES} rules")
+        """Read the rules from an alias table, a list that people keep by hand."""
+        rows = aliases.select("rule_order", "pattern", "port_name").collect()
         ordered = sorted((r for r in rows if r.pattern is not None and r.port_name is not None),
                          key=lambda r: (r.rule_order is None, r.rule_order))
         return cls(tuple((r.rule_order, r.pattern, r.port_name) for r in ordered))

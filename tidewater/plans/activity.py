@@ -21,6 +21,7 @@ from tidewater.functions.values import round2
 from tidewater.operators import events as ev
 from tidewater.operators import landings as ld
 from tidewater.operators import metrics as mt
+from tidewater.operators.intervals import nearest_rank_percentiles
 from tidewater.operators.metrics import VESSEL_KEY, activity_aggregates, is_active
 from tidewater.plans.lake import day_range, in_range
 from tidewater.plans.sql_fragments import CURRENT_ROWS, SILVER, instant, port_of
@@ -221,35 +222,19 @@ def approx_distinct_vessels_daily(spark: SparkSession, tables_dir: str, rsd: flo
                  F.count(F.lit(1)).alias("events")))
 
 
-# Groups smaller than this get exact nearest-rank quantiles: below 100 rows an allowed
-# error of 1% of the rows is less than one rank, which only the exact value meets.
-EXACT_QUANTILE_ROWS = 100
 QUANTILES = {"p50_hrs": 0.5, "p90_hrs": 0.9, "p99_hrs": 0.99}
 
 
-def approx_loitering_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of loitering hours per known port.
+def approx_loitering_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of loitering hours per known port.
 
-    Large groups use ``percentile_approx`` (rank error at most n / accuracy plus
-    one rank). Groups under :data:`EXACT_QUANTILE_ROWS` rows take the value at
-    rank round(q * n) exactly, from a window over at most that many rows.
+    Nearest-rank percentiles for groups of every size: exact, which is within any
+    allowed error, and only values near the wanted ranks are ever ordered.
     """
     rows = _silver_ported(spark, tables_dir).where(
         (F.col("port") != UNKNOWN_PORT) & (F.col("loitering_duration_hrs") > 0))
-    q = F.percentile_approx("loitering_duration_hrs", list(QUANTILES.values()), accuracy)
-    approx = (rows.groupBy("port").agg(F.count(F.lit(1)).alias("events"), q.alias("q"))
-              .select("port", "events", *[F.col("q")[i].alias(name) for i, name in enumerate(QUANTILES)]))
-    small = approx.where(F.col("events") < EXACT_QUANTILE_ROWS).select("port", "events")
-    ranked = (rows.join(small, "port", "inner")
-              .withColumn("_rank", F.row_number().over(
-                  Window.partitionBy("port").orderBy("loitering_duration_hrs"))))
-    exact = ranked.groupBy("port").agg(*[
-        F.max(F.when(F.col("_rank") == F.greatest(F.lit(1), F.round(F.col("events") * q_)),
-                     F.col("loitering_duration_hrs"))).alias(name)
-        for name, q_ in QUANTILES.items()])
-    exact = exact.select("port", *[F.col(n).alias(f"_exact_{n}") for n in QUANTILES])
-    return (approx.join(exact, "port", "left")
-            .select("port", "events", *[F.coalesce(F.col(f"_exact_{n}"), F.col(n)).alias(n) for n in QUANTILES]))
+    events = rows.groupBy("port").agg(F.count(F.lit(1)).alias("events"))
+    return events.join(nearest_rank_percentiles(rows, ["port"], "loitering_duration_hrs", QUANTILES), "port")
 
 
 def port_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,14 +106,15 @@ def count_ahead(df: DataFrame, key: str, time: str, span_micros: int, out: str)
 
     Buckets are ``span`` wide, so the rows a row can see lie in its own bucket
     and the next one; each row is copied once into the previous bucket as a
-    look-ahead row, and a range window per (key, bucket) counts them. No pairs
-    of rows are formed.
+    look-ahead row. The count is the difference of two running counts, up to
+    time + span and up to just before time, so each row is added once however
+    many others its span holds. Rows without a time see each other only.
     """
-    micros = F.unix_micros(F.col(time))
-    own = df.withColumn(BUCKET, F.floor(micros / span_micros)).withColumn("_own", F.lit(True))
-    ahead = (own.where(F.col(time).isNotNull())
-             .withColumn(BUCKET, F.col(BUCKET) - 1).withColumn("_own", F.lit(False)))
-    both = own.unionByName(ahead).withColumn("_t", micros)
-    window = Window.partitionBy(key, BUCKET).orderBy("_t").rangeBetween(0, span_micros)
-    counted = both.withColumn(out, F.count(F.lit(1)).over(window))
+    own = (df.withColumn("_t", F.coalesce(F.unix_micros(F.col(time)), F.lit(-(2 ** 62))))
+           .withColumn(BUCKET, F.floor(F.col("_t") / span_micros)).withColumn("_own", F.lit(True)))
+    ahead = own.withColumn(BUCKET, F.col(BUCKET) - 1).withColumn("_own", F.lit(False))
+    in_order = Window.partitionBy(key, BUCKET).orderBy("_t")
+    reached = F.count(F.lit(1)).over(in_order.rangeBetween(Window.unboundedPreceding, span_micros))
+    passed = F.count(F.lit(1)).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    counted = own.unionByName(ahead).withColumn(out, reached - passed)
     return counted.where("_own").select(*df.columns, out)

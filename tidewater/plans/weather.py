@@ -3,7 +3,7 @@
 Weather has one row per port and hour, so it stays small whatever the event
 volume; joins against it are equi-joins on (port, hour bucket) and the weather
 side is broadcast only when adaptive execution measures it under the run-time
-broadcast threshold (:func:`tidewater.operators.impact.weather_side`). Time-range matches (as-of
+broadcast threshold. Time-range matches (as-of
 within three hours, exposure over an event's duration) expand each event into
 the few hour buckets it can match instead of pairing events with every
 weather row of the port.
@@ -60,18 +60,23 @@ def weather_hourly_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     hourly = wx.weather_hourly_upsert(LandedInputs(spark, tables_dir).weather_responses)
     span = hourly.groupBy("port_name").agg(F.min("weather_timestamp").alias("lo"),
                                            F.max("weather_timestamp").alias("hi"))
-    grid = span.select("port_name", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR")))
-                       .alias("weather_timestamp"))
-    rows = grid.join(hourly.withColumn("_row", F.lit(True)), ["port_name", "weather_timestamp"], "left")
+    first = floor_hour(F.col("lo") + F.expr("INTERVAL 1 HOUR") - F.expr("INTERVAL 1 MICROSECOND"))
+    whole = span.withColumns({"first": first, "last": floor_hour(F.col("hi"))}).where("first <= last")
+    grid = whole.select("port_name", F.lit(True).alias("_whole"),
+                        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("weather_timestamp"))
+    # Values between whole hours are known points too; their own rows go at the end.
+    rows = grid.join(hourly.withColumn("_row", F.lit(True)), ["port_name", "weather_timestamp"], "full")
     rows = rows.select("*", *[F.col(m).alias(f"_raw_{m}") for m in MEASURES])
     t = F.unix_micros("weather_timestamp")
     before = Window.partitionBy("port_name").orderBy("weather_timestamp").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("port_name").orderBy("weather_timestamp").rowsBetween(0, Window.unboundedFollowing)
+    # Backwards from the end, so that each row is added to the frame once.
+    after = (Window.partitionBy("port_name").orderBy(F.desc("weather_timestamp"))
+             .rowsBetween(Window.unboundedPreceding, 0))
     out = rows
     for m in MEASURES:
         known = F.when(F.col(m).isNotNull(), F.struct(t.alias("t"), F.col(m).alias("v")))
         prev = F.last(known, ignorenulls=True).over(before)
-        nxt = F.first(known, ignorenulls=True).over(after)
+        nxt = F.last(known, ignorenulls=True).over(after)
         out = out.withColumn(f"_p_{m}", prev).withColumn(f"_n_{m}", nxt)
     for m in MEASURES:
         p, n = F.col(f"_p_{m}"), F.col(f"_n_{m}")
@@ -82,7 +87,7 @@ def weather_hourly_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_is = F.coalesce(F.col("_row"), F.lit(False))
     for m in MEASURES:
         as_is = as_is & F.col(f"_raw_{m}").isNotNull()
-    return out.select("port_name", "weather_timestamp", *MEASURES, (~as_is).alias("filled"))
+    return out.where("_whole").select("port_name", "weather_timestamp", *MEASURES, (~as_is).alias("filled"))
 
 
 def wave_height_port_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +155,7 @@ def port_arrival_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Port visits at known ports with the waves and wind of the hour the visit began."""
     t = LandedInputs(spark, tables_dir)
     ready = im.ready_days(t.vessel_events, t.weather_responses).where("ready").select("run_date")
-    visits = (im.with_port(ev.silver_events(t.vessel_events).join(F.broadcast(ready), "run_date", "left_semi"),
+    visits = (im.with_port(ev.silver_events(t.vessel_events).join(ready, "run_date", "left_semi"),
                            t.port_rules)
               .where((F.col("event_type") == "port_visit") & (F.col("port") != UNKNOWN_PORT)))
     joined = im.join_start_hour_weather(visits, wx.silver_weather(t.weather_responses))
@@ -174,7 +179,7 @@ def impact_weather_asof(spark: SparkSession, tables_dir: str, within_hours: int
     lo = F.unix_micros("start_timestamp") - within_hours * HOUR_MICROS
     reach = keys.withColumn("_bucket", F.explode(F.sequence(
         floor_hour(F.timestamp_micros(lo)), floor_hour("start_timestamp"), F.expr("INTERVAL 1 HOUR"))))
-    matches = (reach.join(im.weather_side(hourly), ["port", "_bucket"])
+    matches = (reach.join(hourly, ["port", "_bucket"])
                .where((F.col("weather_timestamp") <= F.col("start_timestamp"))
                       & (F.unix_micros("weather_timestamp") >= lo))
                .groupBy("port", "start_timestamp")
@@ -212,7 +217,7 @@ def loitering_weather_exposure(spark: SparkSession, tables_dir: str) -> DataFram
     reach = (events.where(first <= last)
              .select("event_id", "port", "loitering_start", "loitering_end",
                      F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("_bucket")))
-    matched = (reach.join(im.weather_side(hourly), ["port", "_bucket"])
+    matched = (reach.join(hourly, ["port", "_bucket"])
                .where((F.col("weather_timestamp") >= floor_hour("loitering_start"))
                       & (F.col("weather_timestamp") <= F.col("loitering_end")))
                .groupBy("event_id")
@@ -262,7 +267,7 @@ def berth_waiting_weather(spark: SparkSession, tables_dir: str, hours_before: in
         floor_hour(window_start), floor_hour("arrival"), F.expr("INTERVAL 1 HOUR"))).alias("weather_timestamp"))
     weather = wx.weather_hourly_upsert(t.weather_responses).select(
         F.col("port_name").alias("port"), "weather_timestamp", "wave_height_m", "wind_speed_kmh")
-    sea = (hours.join(im.weather_side(weather), ["port", "weather_timestamp"])
+    sea = (hours.join(weather, ["port", "weather_timestamp"])
            .groupBy("event_id").agg(F.max("wave_height_m").alias("max_wave_before_m"),
                                     F.max("wind_speed_kmh").alias("max_wind_before_kmh")))
     return (visits.join(waiting, "event_id", "left").join(sea, "event_id", "left")
@@ -313,7 +318,7 @@ def port_call_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     chained = sq.next_row(visits, "vessel_id", "start_timestamp", ["event_id"],
                           ["event_id", "port", "start_timestamp"], prefix="next_", keep_buckets=True)
     numbered = sq.running_sum(chained, "vessel_id", "start_timestamp", ["event_id"], "_one", "call_number")
-    weather = im.weather_side(wx.weather_hourly_upsert(t.weather_responses).select(
+    weather = (wx.weather_hourly_upsert(t.weather_responses).select(
         F.col("port_name").alias("_wport"), F.col("weather_timestamp").alias("_whour"),
         "wave_height_m", "wind_speed_kmh"))
     dep = weather.select("_wport", "_whour", F.col("wave_height_m").alias("departure_wave_m"),

@@ -62,6 +62,9 @@ def test_replayed_pages_land_the_stored_events(spark, tables, scratch):
     got_events = sorted(r.payload for r in feed.bronze_events(got).select("payload").collect())
     want_events = sorted(r.payload for r in feed.bronze_events(want).select("payload").collect())
     assert got_events == want_events
+    again = (spark.read.format("event_feed").option("start", days[0].isoformat())
+             .option("end", (days[0] + dt.timedelta(days=1)).isoformat()).option("transport", f"replay:{scratch}").load())
+    assert not again.join(fetched, "request_id", "left_semi").count()
 
 
 def test_weather_feed_parses_hourly_arrays(spark, scratch):

@@ -32,32 +32,28 @@ def known_port_loitering(silver: DataFrame, rules: PortRules) -> DataFrame:
             .where((F.col("port") != UNKNOWN_PORT) & (F.col("loitering_duration_hrs") > 0)))
 
 
-def weather_side(silver_weather: DataFrame) -> DataFrame:
-    """The hourly weather side of an enrichment join, left to adaptive execution.
-
-    No eager count: the weather is one row per port and hour, and adaptive
-    execution measures the shuffled weather stage at run time and switches to a
-    broadcast join only when it is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``
-    (set in :data:`tidewater.session.JOB_OPTIONS`); above it the sort-merge join stays.
-    """
-    return silver_weather
-
-
 def join_start_hour_weather(events: DataFrame, silver_weather: DataFrame,
                             start_col: str = "start_timestamp") -> DataFrame:
-    """Left join on (run_date, port, start floored to the hour); duplicates multiply."""
+    """Left join on (run_date, port, start floored to the hour); duplicates multiply.
+
+    Adaptive execution measures the weather stage and broadcasts it only if it is small.
+    """
     weather = silver_weather.select(
         "run_date", F.col("port_name").alias("port"), F.col("weather_timestamp").alias("event_hour"),
         "wave_height_m", "wind_speed_kmh")
     return (events.withColumn("event_hour", floor_hour(F.col(start_col)))
-            .join(weather_side(weather), ["run_date", "port", "event_hour"], "left"))
+            .join(weather, ["run_date", "port", "event_hour"], "left"))
 
 
 def operational_impact(silver: DataFrame, silver_weather: DataFrame, ready: DataFrame,
                        rules: PortRules) -> DataFrame:
     """Impact rows for the ready days."""
     days = ready.where("ready").select("run_date")
-    events = known_port_loitering(silver.join(F.broadcast(days), "run_date", "left_semi"), rules)
-    return (join_start_hour_weather(events, silver_weather)
+    return impact_rows(silver.join(days, "run_date", "left_semi"), silver_weather, rules)
+
+
+def impact_rows(silver: DataFrame, silver_weather: DataFrame, rules: PortRules) -> DataFrame:
+    """Impact rows of all days in ``silver``."""
+    return (join_start_hour_weather(known_port_loitering(silver, rules), silver_weather)
             .select("run_date", "vessel_name", "port", F.col("start_timestamp").alias("loitering_start"),
                     "loitering_duration_hrs", "wave_height_m", "wind_speed_kmh"))

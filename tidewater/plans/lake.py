@@ -24,6 +24,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.ports import PortRules
 from tidewater.operators import events as ev
 from tidewater.operators import feed
 from tidewater.operators import impact as im
@@ -47,6 +48,10 @@ TABLES = {
     "event_time_quarantine": "quarantine/event_times",
 }
 
+# Bronze events as their JSON lines hold them, with the partition columns.
+BRONZE_EVENTS = ("request_id bigint, page_offset bigint, entry_index int, event_id string, payload string, "
+                 "run_date date, request_region string")
+
 
 # ---------------------------------------------------------------- queries
 
@@ -126,6 +131,20 @@ def feed_page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_page_quarantine(LandedInputs(spark, tables_dir).event_pages)
 
 
+def feed_vessel_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily vessel metrics straight from fetched event pages, whatever fetches failed or were repeated."""
+    pages = LandedInputs(spark, tables_dir).event_pages
+    return mt.vessel_metrics(feed.page_events_flat(feed.bronze_in_effect(pages)))
+
+
+def feed_operational_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loitering at known ports with the sea state when it began, straight from both feeds' responses."""
+    t = LandedInputs(spark, tables_dir)
+    silver = feed.page_events_flat(feed.bronze_in_effect(t.event_pages))
+    ready = silver.join(t.weather_responses.select("run_date").distinct(), "run_date", "left_semi")
+    return im.impact_rows(ready, wx.silver_weather(t.weather_responses), t.port_rules)
+
+
 # ---------------------------------------------------------------- jobs
 
 def parse_day(value: str | dt.date) -> dt.date:
@@ -163,19 +182,50 @@ def run_bronze_events(spark: SparkSession, tables_dir: str, lake: str, from_date
     """
     lo, hi = day_range(from_date, to_date)
     pages = in_range(LandedInputs(spark, tables_dir).event_pages, lo, hi)
-    bronze = feed.bronze_events(pages)
+    return land_pages(pages, lake)
+
+
+def land_pages(pages: DataFrame, lake: str) -> dict[dt.date, int]:
+    """Write the events of the fetches in effect to bronze and unusable pages to the quarantine."""
     days = present_days(pages)
-    counts = write_days(bronze, f"{lake}/{TABLES['bronze_events']}", days, fmt="json",
+    counts = write_days(feed.bronze_in_effect(pages), f"{lake}/{TABLES['bronze_events']}", days, fmt="json",
                         extra_partitions=("request_region",), empty_days=False)
     for day, n in counts.items():
         log.info("bronze events %s: %d events", day, n)
-    quarantine = pages.select("run_date", "request_id", "page_offset", "status", "body")
-    q = feed.feed_page_quarantine(quarantine).join(
-        quarantine.select("request_id", "page_offset", "run_date"), ["request_id", "page_offset"])
-    write_days(q, f"{lake}/{TABLES['feed_page_quarantine']}", days)
+    write_days(feed.unusable_pages(pages), f"{lake}/{TABLES['feed_page_quarantine']}", days)
     return counts
 
 
+def run_feed_lake(spark: SparkSession, pages: DataFrame, responses: DataFrame, rules: PortRules,
+                  lake: str) -> dict[str, dict[dt.date, int]]:
+    """Fetched event pages and weather responses through bronze and silver to both gold tables.
+
+    Silver events are built from the bronze events just landed. A day whose fetches
+    all failed or brought nothing keeps its tables; operational impact also needs a
+    weather response of any status for its day.
+    """
+    written = {"bronze_events": land_pages(pages, lake)}
+    landed = [day for day, n in written["bronze_events"].items() if n]
+    weather_days = present_days(responses)
+    written["bronze_weather"] = write_days(wx.bronze_weather(responses), f"{lake}/{TABLES['bronze_weather']}", weather_days)
+    if weather_days:
+        written["silver_weather"] = run_silver_weather(spark, lake, weather_days)
+    if not landed:
+        return written
+    bronze = read_days(spark, f"{lake}/{TABLES['bronze_events']}", days=landed, fmt="json", schema=BRONZE_EVENTS)
+    written["silver_events"] = write_days(feed.page_events_flat(bronze), f"{lake}/{TABLES['silver_events']}", landed)
+    written["vessel_metrics"] = run_vessel_metrics(spark, lake, landed)
+    ready = sorted(set(landed) & set(weather_days))
+    if skipped := sorted(set(landed) ^ set(ready)):
+        log.warning("operational impact skipped for days without weather: %s", skipped)
+    if ready:
+        silver = read_days(spark, f"{lake}/{TABLES['silver_events']}", days=ready)
+        weather = read_days(spark, f"{lake}/{TABLES['silver_weather']}", days=ready)
+        written["operational_impact"] = write_days(im.impact_rows(silver, weather, rules),
+                                                   f"{lake}/{TABLES['operational_impact']}", ready)
+    return written
+
+
 def run_bronze_weather(spark: SparkSession, tables_dir: str, lake: str, from_date=None,
                        to_date=None) -> dict[dt.date, int]:
     """Land the latest successful weather response per port and day; every input day is written."""

@@ -28,7 +28,7 @@ import os
 import urllib.error
 import urllib.parse
 import urllib.request
-import zlib
+import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,8 @@ from tidewater.functions.ports import DEFAULT_PORTS
 # size, and the event datasets asked for (port visits, loitering, gaps).
 DEFAULT_REGION = "8464"
 DEFAULT_LIMIT = 5000
-EVENT_DATASETS = ("port_visit", "loitering", "gap")
+EVENT_DATASETS = ("public-global-port-visits-events:latest", "public-global-loitering-events:latest",
+                  "public-global-gaps-events:latest")
 # Hourly variables asked from the weather service, in UTC.
 WEATHER_VARIABLES = ("wave_height", "wind_speed_10m", "ocean_current_velocity")
 
@@ -57,9 +58,11 @@ def _days(start: str, end: str) -> list[dt.date]:
     return [lo + dt.timedelta(days=i) for i in range((hi - lo).days)]
 
 
-def request_id(region: str, day: dt.date) -> int:
-    """A stable id for one (region, day) request."""
-    return zlib.crc32(f"{region}/{day.isoformat()}".encode())
+def request_id(load: uuid.UUID, region: str, day: dt.date) -> int:
+    """The id of one fetch. Scans of one loaded table agree on it, and a later load has ids of its own,
+    so a failed fetch never taints its retry.
+    """
+    return uuid.uuid5(load, f"{region}/{day.isoformat()}").int >> 65
 
 
 def entry_count(body: str) -> int:
@@ -123,8 +126,9 @@ class _Day(InputPartition):
 
 
 class EventFeedReader(DataSourceReader):
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, load: uuid.UUID):
         self.options = dict(options)
+        self.load = load
         self.days = _days(options["start"], options["end"])
         self.region = options.get("region", DEFAULT_REGION)
         self.limit = int(options.get("limit", DEFAULT_LIMIT))
@@ -135,12 +139,12 @@ class EventFeedReader(DataSourceReader):
     def read(self, partition: _Day):
         transport = _transport(self.options)
         day, offset = partition.day, 0
-        rid = request_id(self.region, day)
+        rid = request_id(self.load, self.region, day)
         while True:
             if isinstance(transport, ReplayTransport):
                 status, body = transport.get(f"{self.region}/{day.isoformat()}/{offset}")
             else:
-                window = {"start-date": day.isoformat(), "end-date": (day + dt.timedelta(days=1)).isoformat()}
+                window = {"startDate": day.isoformat(), "endDate": (day + dt.timedelta(days=1)).isoformat()}
                 payload = {"datasets": list(EVENT_DATASETS), **window,
                            "region": {"dataset": "public-eez-areas", "id": self.region}}
                 status, body = transport.request({"limit": self.limit, "offset": offset}, payload)
@@ -154,6 +158,10 @@ class EventFeedReader(DataSourceReader):
 class EventFeedSource(DataSource):
     """``spark.read.format("event_feed")``: raw event-feed pages, one partition per day."""
 
+    def __init__(self, options: dict):
+        super().__init__(options)
+        self.load = uuid.uuid4()
+
     @classmethod
     def name(cls) -> str:
         return "event_feed"
@@ -162,7 +170,7 @@ class EventFeedSource(DataSource):
         return PAGES_SCHEMA
 
     def reader(self, schema) -> EventFeedReader:
-        return EventFeedReader(self.options)
+        return EventFeedReader(self.options, self.load)
 
 
 def _ports(options: dict) -> list[tuple[str, float, float]]:
@@ -219,7 +227,11 @@ def register(spark: SparkSession) -> None:
 
 
 def weather_documents(raw):
-    """Raw weather-feed rows with the hourly arrays parsed from the body, as landed responses hold them."""
+    """Raw weather-feed rows as landed responses: with hourly arrays parsed from the body and the landing's id and time.
+    """
     hourly = ("struct<hourly: struct<time: array<string>, wave_height: array<double>, "
               "wind_speed_10m: array<double>, ocean_current_velocity: array<double>>>")
-    return raw.withColumn("hourly", F.from_json("body", hourly).getField("hourly"))
+    return raw.withColumns({
+        "hourly": F.from_json("body", hourly).getField("hourly"), "landed_at": F.col("received_at"),
+        "landing_id": F.xxhash64("run_date", "port_name", "received_at"),
+        "error": F.when(F.col("status") != 200, F.col("body"))})

@@ -46,11 +46,10 @@ def write_days(df: DataFrame, root: str, days: Iterable, fmt: str = "parquet",
     metrics = [F.count_if(F.col(PARTITION) == F.lit(d)).alias(d.isoformat()) for d in dates]
     if not metrics:
         return {}
-    observed = df.observe(observation, *metrics)
-    if rebalance:
-        # One task per day partition is the wrong shape for a hot day; rebalance
-        # splits large days and merges small ones into sensible files.
-        observed = observed.hint("rebalance", PARTITION)
+    # One task per day partition is the wrong shape for a hot day; rebalance
+    # splits large days and merges small ones into sensible files. Rows are counted
+    # above it: below, the count is lost when the whole result is empty.
+    observed = (df.hint("rebalance", PARTITION) if rebalance else df).observe(observation, *metrics)
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer = writer.partitionBy(PARTITION, *extra_partitions)
     getattr(writer, fmt)(root)
@@ -71,7 +70,7 @@ def write_empty_day(spark: SparkSession, schema: T.StructType, root: str, day: d
     getattr(empty.write.mode("overwrite"), fmt)(partition_path(root, day))
 
 
-def read_days(spark: SparkSession, root: str, schema: T.StructType | None = None,
+def read_days(spark: SparkSession, root: str, schema: T.StructType | str | None = None,
               days: Iterable | None = None, fmt: str = "parquet") -> DataFrame:
     """Read a day-partitioned table, pruned to ``days`` when given."""
     reader = spark.read

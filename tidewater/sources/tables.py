@@ -17,6 +17,17 @@ from tidewater.functions.ports import PortRules
 from tidewater.session import configure
 
 
+# Columns of landed events. A kind that no event of a folder has may be absent from
+# its files; it then reads as null.
+VESSEL_EVENTS = (
+    "id string, type string, start string, end string, "
+    "vessel struct<id: string, name: string, type: string, flag: string>, "
+    "port_visit struct<durationHrs: double, startAnchorage: struct<name: string>>, "
+    "loitering struct<totalTimeHours: double, averageDistanceFromShoreKm: double>, "
+    "gap struct<durationHours: double, intentionalDisabling: boolean>, "
+    "eez_ids array<string>, request_region string, run_date date, landing_id bigint, landed_at timestamp")
+
+
 class LandedInputs:
     """Lazy readers over ``<root>/<table>.parquet``."""
 
@@ -29,7 +40,7 @@ class LandedInputs:
 
     @property
     def vessel_events(self) -> DataFrame:
-        return self.table("vessel_events")
+        return self.spark.read.schema(VESSEL_EVENTS).parquet(f"{self.root}/vessel_events.parquet")
 
     @property
     def event_pages(self) -> DataFrame:

@@ -23,7 +23,7 @@ from array import array
 from collections.abc import Iterator
 from functools import cache
 from heapq import heappop, heappush, nsmallest
-from itertools import count
+from itertools import chain, count
 from math import inf, log
 
 import numpy as np
@@ -37,6 +37,8 @@ PIECE_BPE = "$TOKENIZER_DIR/piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 REMEMBERED = 700_000
+# Costs are whole millionths of a nat: sums are exact, so equal paths compare as equal.
+UNIT_COST = 1_000_000
 CHANGE = pa.struct([("at", pa.int32()), ("replaced", pa.int32()), ("ids", pa.list_(pa.int32()))])
 ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(CHANGE))]))
 OUTPUT = ("ids array<int>, score double, alternatives "
@@ -55,13 +57,13 @@ class PieceLattice:
                  if not (model.is_control(k) or model.is_unknown(k) or model.is_unused(k) or model.is_byte(k))]
         merges = all(model.get_score(k) == int(model.get_score(k)) for k in plain)
         # Piece (spaces as spaces) -> (cost, id); beginnings of pieces that are none themselves -> None.
-        self.pieces: dict[str, tuple[float, tuple[int]] | None] = {}
+        self.pieces: dict[str, tuple[int, tuple[int]] | None] = {}
         self.written = [b""] * size
         for k in plain:
             text = model.id_to_piece(k).replace(SPACE, " ")
             if " " in text.lstrip(" ") or ("\n" in text and text != "\n"):
                 raise ValueError(f"piece {k} spans a word break")
-            self.pieces[text] = (log(k + 1) if merges else -model.get_score(k), (k,))
+            self.pieces[text] = (round(UNIT_COST * (log(k + 1) if merges else -model.get_score(k))), (k,))
             self.written[k] = text.encode()
             for end in range(1, len(text)):
                 self.pieces.setdefault(text[:end], None)
@@ -73,14 +75,14 @@ class PieceLattice:
                 self.written[k] = bytes([value])
         if len(self.bytes) < 256:
             raise ValueError("the model has no byte pieces, so it can't write every text")
-        self.byte_cost = max(cost for cost, _ in filter(None, self.pieces.values())) + 1
-        self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.byte_cost = max(cost for cost, _ in filter(None, self.pieces.values())) + UNIT_COST
+        self.known: dict[str, tuple[bytes, int, float]] = {}
 
     def forward(self, unit: str) -> tuple[list[float], float, list[list[tuple[int, float, tuple[int, ...]]]]]:
         """Viterbi costs of every position, the second best cost of the end, and the edges (start, cost, ids) into each.
         """
         size, find = len(unit), self.pieces.get
-        best, second = [0.0] + [inf] * size, [inf] * (size + 1)
+        best, second = [0] + [inf] * size, [inf] * (size + 1)
         into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in best]
         for start in range(size):
             here, later = best[start], second[start]
@@ -108,33 +110,38 @@ class PieceLattice:
                 edge = piece = find(unit[start:end], 0)
         return best, second[-1], into
 
-    def n_best(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """Up to ``n`` segmentations (cost, ids), the best first; equal costs in the order of their ids."""
+    def n_best(self, unit: str, n: int) -> list[tuple[int, tuple[int, ...]]]:
+        """Up to ``n`` segmentations (cost, ids), the best first.
+
+        Among equal costs the path that has come furthest goes on, so a text with many
+        equal segmentations is no harder than another.
+        """
         best, _, into = self.forward(unit)
         tie = count()
-        agenda = [(best[-1], next(tie), len(unit), 0.0, ())]
-        found: list[tuple[float, tuple[int, ...]]] = []
-        while agenda:
-            total, _, at, behind, ids = heappop(agenda)
-            if len(found) >= n and total > found[-1][0]:
-                break
-            if not at:
-                found.append((total, ids))
-                if n == 1 or len(found) > 4 * n:
-                    break
+        # (cost of the whole path, place reached, order, cost behind that place, ids behind it as a chain)
+        agenda: list[tuple] = [(best[-1], len(unit), next(tie), 0, None)]
+        found: list[tuple[int, tuple[int, ...]]] = []
+        while agenda and len(found) < n:
+            total, at, _, behind, later = heappop(agenda)
+            if at:
+                for start, cost, own in into[at]:
+                    heappush(agenda, (best[start] + cost + behind, start, next(tie), cost + behind, (own, later)))
                 continue
-            for start, cost, own in into[at]:
-                heappush(agenda, (best[start] + cost + behind, next(tie), start, cost + behind, own + ids))
-        return sorted(found)[:n]
-
-    def solve(self, unit: str) -> tuple[bytes, float, float]:
+            ids: list[int] = []
+            while later:
+                own, later = later
+                ids += own
+            found.append((total, tuple(ids)))
+        return found
+
+    def solve(self, unit: str) -> tuple[bytes, int, float]:
         """The best ids of a unit as 32-bit numbers, their cost, and how much more the second choice costs."""
         best, second, into = self.forward(unit)
-        at, ids = len(unit), ()
+        at, path = len(unit), []
         while at:
             at, _, own = next(edge for edge in into[at] if best[edge[0]] + edge[1] == best[at])
-            ids = own + ids
-        solved = (array("i", ids).tobytes(), best[-1], second - best[-1])
+            path.append(own)
+        solved = (array("i", chain.from_iterable(reversed(path))).tobytes(), best[-1], second - best[-1])
         if len(self.known) >= REMEMBERED:
             self.known.clear()
         self.known[unit] = solved
@@ -152,15 +159,17 @@ class PieceLattice:
         cost = sum([x[1] for x in solved])
         gaps = [x[2] for x in solved]
         options = [k for k in nsmallest(n - 1, range(len(gaps)), gaps.__getitem__) if gaps[k] < inf]
-        texts: list[tuple[float, tuple]] = [(0.0, ())]
+        texts: list[tuple[int, tuple]] = [(0, ())]
         for k in options:
-            (least, _), *others = self.n_best(units[k], n)
+            chosen, least, _ = solved[k]
+            others = [x for x in self.n_best(units[k], n) if array("i", x[1]).tobytes() != chosen][:n - 1]
             place = sum([len(x[0]) for x in solved[:k]]) // 4, len(solved[k][0]) // 4
             texts = nsmallest(n, [*texts, *((more + other - least, (*changes, (*place, own)))
                                             for more, changes in texts for other, own in others)])
-        return ids, -cost, [{"score": -cost - more, "changes": [{"at": at, "replaced": length, "ids": list(own)}
-                                                                for at, length, own in sorted(changes)]}
-                            for more, changes in texts[1:]]
+        others = [{"score": -(cost + more) / UNIT_COST,
+                   "changes": [{"at": at, "replaced": length, "ids": list(own)} for at, length, own in sorted(changes)]}
+                  for more, changes in texts[1:]]
+        return ids, -cost / UNIT_COST, others
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text that was encoded."""

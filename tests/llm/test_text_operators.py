@@ -78,10 +78,9 @@ def test_n_best_pieces_match_all_segmentations():
     for text in ["the cat", "hello", "a  b", "no\nway", "日x"]:
         costs = []
         for unit in piece_lattice.UNIT.findall(" " + text):
-            into = lattice.forward(unit)[2]
             paths = {0: [0]}
             for end in range(1, len(unit) + 1):
-                paths[end] = [cost + more for start, more, _ in into[end] for cost in paths[start]]
+                paths[end] = [cost + more for start, more, _ in lattice.edges_into(unit, end) for cost in paths[start]]
             costs.append(sorted(paths[len(unit)])[:5])
         want = sorted(map(sum, itertools.product(*costs)))[:5]
         ids, score, others = lattice.encode(text, 5)

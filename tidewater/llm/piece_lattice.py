@@ -20,8 +20,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, lru_cache
 from heapq import heappop, heappush, nsmallest
 from itertools import chain, count
 from math import inf, log
@@ -45,6 +45,20 @@ OUTPUT = ("ids array<int>, score double, alternatives "
           "array<struct<score: double, changes: array<struct<at: int, replaced: int, ids: array<int>>>>>")
 
 
+class Solved(dict[str, tuple[bytes, int, float]]):
+    """Units with their solutions, found when first asked for; it forgets them all when it is full."""
+
+    def __init__(self, solve: Callable[[str], tuple[bytes, int, float]]) -> None:
+        super().__init__()
+        self.solve = solve
+
+    def __missing__(self, unit: str) -> tuple[bytes, int, float]:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        solved = self[unit] = self.solve(unit)
+        return solved
+
+
 class PieceLattice:
     """Segments texts with one SentencePiece model file, which may name environment variables."""
 
@@ -56,17 +70,23 @@ class PieceLattice:
         plain = [k for k in range(size)
                  if not (model.is_control(k) or model.is_unknown(k) or model.is_unused(k) or model.is_byte(k))]
         merges = all(model.get_score(k) == int(model.get_score(k)) for k in plain)
-        # Piece (spaces as spaces) -> (cost, id); beginnings of pieces that are none themselves -> None.
-        self.pieces: dict[str, tuple[int, tuple[int]] | None] = {}
+        self.pieces: dict[str, tuple[int, tuple[int, ...]]] = {}  # piece (spaces as spaces) -> cost and id
+        # The same as a tree by character: [what may follow, the edge of the piece that ends here or None].
+        self.tree: dict[str, list] = {}
         self.written = [b""] * size
+        self.longest = 1
         for k in plain:
             text = model.id_to_piece(k).replace(SPACE, " ")
             if " " in text.lstrip(" ") or ("\n" in text and text != "\n"):
                 raise ValueError(f"piece {k} spans a word break")
-            self.pieces[text] = (round(UNIT_COST * (log(k + 1) if merges else -model.get_score(k))), (k,))
+            edge = self.pieces[text] = (round(UNIT_COST * (log(k + 1) if merges else -model.get_score(k))), (k,))
             self.written[k] = text.encode()
-            for end in range(1, len(text)):
-                self.pieces.setdefault(text[:end], None)
+            self.longest = max(self.longest, len(text))
+            level = self.tree
+            for char in text:
+                node = level.setdefault(char, [{}, None])
+                level = node[0]
+            node[1] = edge
         self.bytes = {}
         for k in range(size):
             if model.is_byte(k):
@@ -75,40 +95,58 @@ class PieceLattice:
                 self.written[k] = bytes([value])
         if len(self.bytes) < 256:
             raise ValueError("the model has no byte pieces, so it can't write every text")
-        self.byte_cost = max(cost for cost, _ in filter(None, self.pieces.values())) + UNIT_COST
-        self.known: dict[str, tuple[bytes, int, float]] = {}
-
-    def forward(self, unit: str) -> tuple[list[float], float, list[list[tuple[int, float, tuple[int, ...]]]]]:
-        """Viterbi costs of every position, the second best cost of the end, and the edges (start, cost, ids) into each.
+        self.byte_cost = max(cost for cost, _ in self.pieces.values()) + UNIT_COST
+        self.known = Solved(self.solve)
+        # The words with the closest second choices are few and recur in many texts.
+        self.n_best = lru_cache(100_000)(self.n_best)
+
+    def as_bytes(self, char: str) -> tuple[int, tuple[int, ...]]:
+        """The edge of a character that is no piece of its own: its bytes, each a piece."""
+        own = tuple([self.bytes[b] for b in char.encode("utf-8", "surrogatepass")])
+        return self.byte_cost * len(own), own
+
+    def forward(self, unit: str) -> tuple[list[float], float, list[tuple[int, tuple[int, ...]]]]:
+        """Viterbi costs of every position, the second best cost of the end, and the best edge (start, ids) into each.
         """
-        size, find = len(unit), self.pieces.get
+        size, tree, longest = len(unit), self.tree, self.longest
         best, second = [0] + [inf] * size, [inf] * (size + 1)
-        into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in best]
+        back: list[tuple[int, tuple[int, ...]]] = [(0, ())] * (size + 1)
         for start in range(size):
             here, later = best[start], second[start]
-            end = start + 1
-            piece = find(unit[start], 0)
-            if not piece:
-                # Not a piece of its own: its bytes, each a piece.
-                own = tuple([self.bytes[b] for b in unit[start].encode("utf-8", "surrogatepass")])
-                edge = (self.byte_cost * len(own), own)
-            else:
-                edge = piece
-            while True:
-                if edge:
-                    cost, own = edge
-                    into[end].append((start, cost, own))
-                    cost += here
-                    if cost < best[end]:
-                        second[end] = min(best[end], later - here + cost)
-                        best[end] = cost
-                    elif cost < second[end]:
-                        second[end] = cost
-                end += 1
-                if piece == 0 or end > size:
+            level, end = tree, start
+            for char in unit[start:start + longest]:
+                if char not in level:
                     break
-                edge = piece = find(unit[start:end], 0)
-        return best, second[-1], into
+                level, edge = level[char]
+                end += 1
+                if edge is None:
+                    if end - start > 1:
+                        continue
+                    edge = self.as_bytes(unit[start])
+                cost = here + edge[0]
+                if cost < best[end]:
+                    second[end] = min(best[end], later + edge[0])
+                    best[end] = cost
+                    back[end] = (start, edge[1])
+                elif cost < second[end]:
+                    second[end] = cost
+            if end == start:
+                cost, own = self.as_bytes(unit[start])
+                end += 1
+                if here + cost < best[end]:
+                    second[end] = min(best[end], later + cost)
+                    best[end] = here + cost
+                    back[end] = (start, own)
+                elif here + cost < second[end]:
+                    second[end] = here + cost
+        return best, second[-1], back
+
+    def edges_into(self, unit: str, at: int) -> Iterator[tuple[int, int, tuple[int, ...]]]:
+        """(start, cost, ids) of every edge of the lattice that ends at a position."""
+        for start in range(max(0, at - self.longest), at):
+            edge = self.pieces.get(unit[start:at])
+            if edge or start == at - 1:
+                yield start, *(edge or self.as_bytes(unit[start]))
 
     def n_best(self, unit: str, n: int) -> list[tuple[int, tuple[int, ...]]]:
         """Up to ``n`` segmentations (cost, ids), the best first.
@@ -116,7 +154,7 @@ class PieceLattice:
         Among equal costs the path that has come furthest goes on, so a text with many
         equal segmentations is no harder than another.
         """
-        best, _, into = self.forward(unit)
+        best, _, _ = self.forward(unit)
         tie = count()
         # (cost of the whole path, place reached, order, cost behind that place, ids behind it as a chain)
         agenda: list[tuple] = [(best[-1], len(unit), next(tie), 0, None)]
@@ -124,7 +162,7 @@ class PieceLattice:
         while agenda and len(found) < n:
             total, at, _, behind, later = heappop(agenda)
             if at:
-                for start, cost, own in into[at]:
+                for start, cost, own in self.edges_into(unit, at):
                     heappush(agenda, (best[start] + cost + behind, start, next(tie), cost + behind, (own, later)))
                 continue
             ids: list[int] = []
@@ -136,34 +174,32 @@ class PieceLattice:
 
     def solve(self, unit: str) -> tuple[bytes, int, float]:
         """The best ids of a unit as 32-bit numbers, their cost, and how much more the second choice costs."""
-        best, second, into = self.forward(unit)
+        best, second, back = self.forward(unit)
         at, path = len(unit), []
         while at:
-            at, _, own = next(edge for edge in into[at] if best[edge[0]] + edge[1] == best[at])
+            at, own = back[at]
             path.append(own)
-        solved = (array("i", chain.from_iterable(reversed(path))).tobytes(), best[-1], second - best[-1])
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        self.known[unit] = solved
-        return solved
+        return array("i", chain.from_iterable(reversed(path))).tobytes(), best[-1], second - best[-1]
 
     def encode(self, text: str, n: int = 1) -> tuple[np.ndarray, float, list[dict]]:
         """The best ids of a text, their score, and up to ``n`` - 1 alternatives as changes to them.
 
         Like the library, it puts a space before a text that isn't empty.
         """
-        units = UNIT.findall(" " + text) if text else []
-        known = self.known
-        solved = [known.get(unit) or self.solve(unit) for unit in units]
-        ids = np.frombuffer(b"".join([x[0] for x in solved]), np.int32)
-        cost = sum([x[1] for x in solved])
-        gaps = [x[2] for x in solved]
-        options = [k for k in nsmallest(n - 1, range(len(gaps)), gaps.__getitem__) if gaps[k] < inf]
+        if not text:
+            return np.array([], np.int32), 0.0, []
+        units = UNIT.findall(" " + text)
+        solved = list(map(self.known.__getitem__, units))
+        written, costs, more = zip(*solved)
+        ids, cost, gaps = np.frombuffer(b"".join(written), np.int32), sum(costs), np.array(more)
+        # The units whose second choice costs least; of equal ones the first.
+        options = np.flatnonzero(gaps <= np.partition(gaps, min(n, len(gaps)) - 1)[min(n, len(gaps)) - 1])
+        options = [k for k in nsmallest(n - 1, options.tolist(), gaps.__getitem__) if gaps[k] < inf]
         texts: list[tuple[int, tuple]] = [(0, ())]
         for k in options:
             chosen, least, _ = solved[k]
             others = [x for x in self.n_best(units[k], n) if array("i", x[1]).tobytes() != chosen][:n - 1]
-            place = sum([len(x[0]) for x in solved[:k]]) // 4, len(solved[k][0]) // 4
+            place = sum(map(len, written[:k])) // 4, len(solved[k][0]) // 4
             texts = nsmallest(n, [*texts, *((more + other - least, (*changes, (*place, own)))
                                             for more, changes in texts for other, own in others)])
         others = [{"score": -(cost + more) / UNIT_COST,

@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import check_against_sql, duck
 from tidewater.plans import activity as a
+from tidewater.plans import feed_quality as q
 from tidewater.plans import network as n
 from tidewater.plans import weather as w
 
@@ -45,6 +46,8 @@ CASES = [
     ("select_feed_events", a.select_feed_events, a.SELECT_FEED_EVENTS_SQL),
     ("berth_waiting_weather", w.berth_waiting_weather, w.BERTH_WAITING_WEATHER_SQL),
     ("weather_waiting_effect", w.weather_waiting_effect, w.WEATHER_WAITING_EFFECT_SQL),
+    ("rough_sea_episodes", w.rough_sea_episodes, w.ROUGH_SEA_EPISODES_SQL),
+    ("unidentified_event_matches", q.unidentified_event_matches, q.UNIDENTIFIED_EVENT_MATCHES_SQL),
     ("port_call_chain", w.port_call_chain, w.PORT_CALL_CHAIN_SQL),
     ("co_loitering_components", n.co_loitering_components, n.CO_LOITERING_COMPONENTS_SQL),
 ]

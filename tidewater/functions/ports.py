@@ -55,7 +55,7 @@ class PortRules:
     def default(cls) -> "PortRules":
         return cls(DEFAULT_RULES)
 
-    def port_of(self, name: Column | str, unknown: str = UNKNOWN_PORT) -> Column:
+    def port_of(self, name: Column | str, unknown: str | None = UNKNOWN_PORT) -> Column:
         """The port of an anchorage name; ``unknown`` when no rule matches or the name is null."""
         name = F.col(name) if isinstance(name, str) else name
         lowered = F.lower(name)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -74,21 +74,22 @@ def event_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     end = parse_instant("end")
     negative = ((F.col("port_visit.durationHrs") < 0) | (F.col("loitering.totalTimeHours") < 0)
                 | (F.col("gap.durationHours") < 0))
-    checks = (rows.groupBy("run_date")
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.count_if(F.col("vessel").isNull() | F.col("vessel.id").isNull()).alias("null_vessel_id"),
-                   F.count_if(start.isNull()).alias("bad_start"),
-                   F.count_if(F.col("end").isNull()).alias("null_end"),
-                   F.count_if(end < start).alias("end_before_start"),
-                   F.count_if(F.coalesce(negative, F.lit(False))).alias("negative_hours"),
-                   F.count_if(F.col("type").isNull() | ~F.col("type").isin(*KINDS)).alias("unknown_type")))
-    # Repeats: group identical rows (all columns) and count the extra copies.
-    repeats = (rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("run_date").agg(F.sum(F.col("n") - 1).alias("repeated_rows")))
-    return (checks.join(repeats, "run_date", "left")
-            .select("run_date", "rows", "null_vessel_id", "bad_start", "null_end", "end_before_start",
-                    "negative_hours", "unknown_type",
-                    F.coalesce("repeated_rows", F.lit(0)).cast("long").alias("repeated_rows")))
+    # Identical rows are grouped first; each check then counts a group as often as it occurs.
+    n = F.col("n")
+    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+
+    def rows_with(fault: Column) -> Column:
+        return F.sum(F.when(fault, n).otherwise(0))
+
+    return (distinct.groupBy("run_date")
+            .agg(F.sum(n).alias("rows"),
+                 rows_with(F.col("vessel").isNull() | F.col("vessel.id").isNull()).alias("null_vessel_id"),
+                 rows_with(start.isNull()).alias("bad_start"),
+                 rows_with(F.col("end").isNull()).alias("null_end"),
+                 rows_with(end < start).alias("end_before_start"),
+                 rows_with(negative).alias("negative_hours"),
+                 rows_with(F.col("type").isNull() | ~F.col("type").isin(*KINDS)).alias("unknown_type"),
+                 F.sum(n - 1).alias("repeated_rows")))
 
 
 def event_time_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

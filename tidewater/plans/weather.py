@@ -22,11 +22,14 @@ from tidewater.operators import events as ev
 from tidewater.operators import impact as im
 from tidewater.operators import sequence as sq
 from tidewater.operators import weather as wx
+from tidewater.operators.intervals import overlapping_pairs
 from tidewater.plans.lake import OPERATIONAL_IMPACT_SQL, operational_impact
 from tidewater.plans.sql_fragments import LATEST_VERSION, SILVER, SILVER_WEATHER, hourly, port_of
 from tidewater.sources.lake import present_days
 from tidewater.sources.tables import LandedInputs
 
+ROUGH_WAVE_M = 2.5
+
 MEASURES = ("wave_height_m", "wind_speed_kmh", "ocean_current_kmh")
 
 # Known ports and the output column of each in the side-by-side pivot.
@@ -90,6 +93,44 @@ def weather_hourly_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.where("_whole").select("port_name", "weather_timestamp", *MEASURES, (~as_is).alias("filled"))
 
 
+def rough_sea_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of rough sea per port, with the ships that arrived and those that waited there meanwhile.
+
+    A spell ends with the first hour that is calmer, unknown or missing.
+    """
+    t = LandedInputs(spark, tables_dir)
+    in_time = Window.partitionBy("port_name").orderBy("weather_timestamp")
+    hour, micro = F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 MICROSECOND")
+    goes_on = (F.lag("rough").over(in_time)
+               & (F.lag("weather_timestamp").over(in_time) >= F.col("weather_timestamp") - hour))
+    spells = (wx.weather_hourly_upsert(t.weather_responses)
+              .withColumn("rough", F.coalesce(F.col("wave_height_m") >= ROUGH_WAVE_M, F.lit(False)))
+              .withColumn("begins", F.col("rough") & ~F.coalesce(goes_on, F.lit(False)))
+              .withColumn("spell", F.sum(F.col("begins").cast("int")).over(in_time)).where("rough")
+              .groupBy(F.col("port_name").alias("port"), "spell")
+              .agg(F.min("weather_timestamp").alias("episode_start"),
+                   (F.max("weather_timestamp") + hour).alias("episode_end"),
+                   F.count("*").alias("rough_hours"), F.max("wave_height_m").alias("peak_wave_m"),
+                   F.max("wind_speed_kmh").alias("peak_wind_kmh")))
+    # What an event adds to a spell: an arrival is a moment, waiting lasts from start to end.
+    start, end = F.col("start_timestamp"), F.col("end_timestamp")
+    arrival = F.when(F.col("event_type") == "port_visit",
+                     F.struct(F.lit(True).alias("arrives"), start.alias("since"), (start + micro).alias("until")))
+    waiting = F.when((F.col("loitering_duration_hrs") > 0) & (end > start),
+                     F.struct(F.lit(False).alias("arrives"), start.alias("since"), end.alias("until")))
+    ships = (ev.event_versions(t.vessel_events).where("vessel_id IS NOT NULL")
+             .select("vessel_id", t.port_rules.port_of("port_name", unknown=None).alias("port"),
+                     F.explode(F.array(arrival, waiting)).alias("s"))
+             .where("port IS NOT NULL AND s.since IS NOT NULL").select("port", "vessel_id", "s.*"))
+    met = (overlapping_pairs(spells.select("port", "spell", "episode_start", "episode_end"), ships, "port",
+                             "episode_start", "episode_end", "since", "until")
+           .groupBy("port", "spell")
+           .agg(F.count_if("arrives").alias("arrivals"),
+                F.count_distinct(F.when(~F.col("arrives"), F.col("vessel_id"))).alias("waiting_vessels")))
+    return (spells.join(met, ["port", "spell"], "left").drop("spell")
+            .fillna(0, ["arrivals", "waiting_vessels"]))
+
+
 def wave_height_port_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly wave height at the known ports side by side, one column per port."""
     hourly = wx.weather_hourly_upsert(LandedInputs(spark, tables_dir).weather_responses)
@@ -479,6 +520,27 @@ SELECT run_date, port, count(*) AS impact_rows,
 FROM impact GROUP BY run_date, port
 """
 
+ROUGH_SEA_EPISODES_SQL = f"""
+WITH {LATEST_VERSION}, {UPSERT},
+rough AS (SELECT * FROM up WHERE wave_height_m >= {ROUGH_WAVE_M}),
+-- A rough row begins a spell unless the row before it is rough too and at most an hour older.
+begins AS (SELECT r.port_name, r.weather_timestamp AS t FROM rough r
+           LEFT JOIN (SELECT port_name, weather_timestamp, lag(weather_timestamp) OVER w AS before,
+                             lag(wave_height_m) OVER w AS wave_before FROM up
+                      WINDOW w AS (PARTITION BY port_name ORDER BY weather_timestamp)) p USING (port_name, weather_timestamp)
+           WHERE NOT coalesce(p.wave_before >= {ROUGH_WAVE_M} AND p.before >= r.weather_timestamp - INTERVAL 1 HOUR, false)),
+s AS (SELECT r.port_name AS port, b.t AS episode_start, max(r.weather_timestamp) + INTERVAL 1 HOUR AS episode_end,
+             count(*) AS rough_hours, max(wave_height_m) AS peak_wave_m, max(wind_speed_kmh) AS peak_wind_kmh
+      FROM rough r ASOF JOIN begins b ON r.port_name = b.port_name AND r.weather_timestamp >= b.t GROUP BY 1, 2),
+e AS (SELECT *, {port_of('port_name')} AS port FROM lev WHERE vessel_id IS NOT NULL)
+SELECT s.port, episode_start, episode_end, rough_hours, peak_wave_m, peak_wind_kmh,
+       count(*) FILTER (WHERE e.event_type = 'port_visit' AND e.start_timestamp >= episode_start) AS arrivals,
+       count(DISTINCT e.vessel_id) FILTER (WHERE e.loitering_duration_hrs > 0 AND e.end_timestamp > e.start_timestamp
+                                           AND e.end_timestamp > episode_start) AS waiting_vessels
+FROM s LEFT JOIN e ON e.port = s.port AND e.start_timestamp < episode_end
+GROUP BY ALL
+"""
+
 BERTH_WAITING_WEATHER_SQL = f"""
 WITH {LATEST_VERSION}, {UPSERT},
 v AS (SELECT event_id, vessel_id, {port_of('port_name')} AS port, start_timestamp AS arrival FROM lev

@@ -41,12 +41,26 @@ def test_disguised_words_are_restored():
 
 def test_toxicity_on_held_out_documents(spark):
     path = f"{data_root()}/sf0.1"
-    labels = spark.read.parquet(f"{path}/labels.parquet")
+    labels = spark.read.parquet(f"{path}/labels.parquet").join(
+        spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "lang"), "doc_id")
     rows = toxicity.toxic_documents(spark, path).where("held_out").join(labels, "doc_id").collect()
     caught = [r.predicted for r in rows if r.toxic == 1]
     blamed = [r.predicted for r in rows if r.toxic == 0]
     assert sum(caught) / len(caught) > 0.75
     assert sum(blamed) / len(blamed) < 0.01
+    for lang in ["de", "en", "es", "fr"]:
+        caught = [r.predicted for r in rows if r.toxic == 1 and r.lang == lang]
+        assert sum(caught) / len(caught) > 0.7, lang
+
+
+def test_words_that_share_a_beginning_count_together():
+    features = toxicity.DocumentFeatures(np.full((27, 27, 27), 1.0))
+    one, two, three = (set(itertools.chain(*features.of(text))) for text in [
+        "bomentera bomentera, bomentera", "bomentera bomentero", "bomentera bomentero bomentes"])
+    start = toxicity.word_features("bomentes")[-1]
+    pair, triple = (start ^ mark for mark in toxicity.SHARED_BY.values())
+    assert start in one and not {pair, triple} & one
+    assert pair in two and triple not in two and {pair, triple} <= three
 
 
 def test_toxicity_of_odd_rows(spark):

@@ -8,17 +8,20 @@ the corpus and the cost of each disguise make likeliest. A token that has just o
 reading stays as it is.
 
 The scorer then knows restored words only. For each word and word beginning it
-counts, over all labelled documents, how many toxic and clean ones hold it. The three
-words of a document that speak most for toxicity go into a logistic model.
+counts, over all labelled documents, how many toxic and clean ones hold it. A beginning
+that two or three different words of a document share counts on its own too: many forms
+of one word can speak for toxicity where a single form doesn't. The three words of a
+document that speak most for toxicity go into a logistic model.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from heapq import nlargest
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -41,6 +44,8 @@ ALPHABET = 27  # a to z, and 0 for everything else
 EDGES = re.compile(r"^[^\w$@|+€£]+|[^\w$@|+€£]+$|([$@|+€£])\1+$|^([$@|+€£])\2+")
 UNCLEAR = re.compile(r"[^\W\d_][\W\d_]+[^\W\d_]|^[\d@$!|+€£]+[^\W\d_]|[^\W\d_][\d@$!|+€£]+$|([^\W\d_])\1\1")
 BEGINNINGS = (4, 5, 6)
+# Different words of a document that share a beginning, and what turns its hash into that of the numbered feature.
+SHARED_BY = {2: 0x2545F4914F6CDD1D, 3: 0x5851F42D4C957F2D}
 REMEMBERED = 1_000_000
 
 
@@ -129,6 +134,48 @@ def word_features(word: str) -> list[int]:
     return [xxh3_64_intdigest(part.encode("utf-8", "surrogatepass")) - 2**63 for part in parts]
 
 
+class DocumentFeatures:
+    """Finds the features of documents, word by word; it remembers tokens that it has met.
+
+    With ``wanted``, features outside it are left out.
+    """
+
+    def __init__(self, characters: np.ndarray, wanted: Container[int] | None = None) -> None:
+        self.restorer = Restorer(characters)
+        self.wanted = wanted
+        self.known: dict[str, list[tuple[str, list[int], list[int]]]] = {}
+
+    def _look_up(self, token: str) -> list[tuple[str, list[int], list[int]]]:
+        """Each word of a token with its own features and the beginnings that it may share."""
+        wanted, found = self.wanted, []
+        for word in self.restorer.words(token):
+            own = word_features(word)
+            beginnings = own[1:]
+            if wanted is not None:
+                own = [x for x in own if x in wanted]
+                beginnings = [x for x in beginnings if any(x ^ mark in wanted for mark in SHARED_BY.values())]
+            if own or beginnings:
+                found.append((word, own, beginnings))
+        return found
+
+    def of(self, text: str | None) -> list[list[int]]:
+        """The features of each different word of a text."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        known, found = self.known, {}
+        for token in tokens(text):
+            hits = known.get(token)
+            if hits is None:
+                hits = known[token] = self._look_up(token)
+            for word, own, beginnings in hits:
+                found[word] = own, beginnings
+        held = Counter(chain.from_iterable(beginnings for _, beginnings in found.values()))
+        shared = {x: [x ^ mark for least, mark in SHARED_BY.items() if n >= least] for x, n in held.items() if n > 1}
+        if self.wanted is not None:
+            shared = {x: [y for y in marked if y in self.wanted] for x, marked in shared.items()}
+        return [own + [y for x in beginnings if x in shared for y in shared[x]] for own, beginnings in found.values()]
+
+
 @dataclass
 class ToxicityModel:
     """A character model, the words that speak for toxicity, and the weights of the logistic model.
@@ -150,57 +197,36 @@ class ToxicityModel:
 
 
 class Scorer:
-    """Finds the strongest words of documents; it remembers tokens that it has met."""
+    """Finds the strongest words of documents."""
 
     def __init__(self, model: ToxicityModel) -> None:
-        self.restorer = Restorer(model.characters)
-        self.model = model
         self.rows = {feature: k for k, feature in enumerate(model.features.tolist())}
+        self.features = DocumentFeatures(model.characters, self.rows)
         # As counted, and as counted without one toxic or one clean document: the one being scored.
         toxic, clean = model.counts.T.astype(float)
         self.levels = {None: model.evidence(toxic, clean).tolist(),
                        1: model.evidence(np.maximum(toxic - 1, 0), clean).tolist(),
                        0: model.evidence(toxic, np.maximum(clean - 1, 0)).tolist()}
-        self.known: dict[str, tuple[tuple[str, tuple[int, ...]], ...]] = {}
-
-    def _look_up(self, token: str) -> tuple[tuple[str, tuple[int, ...]], ...]:
-        words = ((word, tuple(self.rows[x] for x in word_features(word) if x in self.rows))
-                 for word in self.restorer.words(token))
-        return tuple((word, rows) for word, rows in words if rows)
 
     def strongest(self, text: str | None, label: int | None = None) -> list[float]:
         """Evidence of the three strongest words; ``label`` takes the document's own part out of the counts."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known, found, level = self.known, {}, self.levels[label]
-        for token in tokens(text):
-            hits = known.get(token)
-            if hits is None:
-                hits = known[token] = self._look_up(token)
-            for word, rows in hits:
-                found[word] = rows
-        top = nlargest(3, (max(level[k] for k in rows) for rows in found.values()))
+        rows, level = self.rows, self.levels[label]
+        top = nlargest(3, (max(level[rows[x]] for x in word) for word in self.features.of(text) if word))
         return [max(x, 0.0) for x in top] + [0.0] * (3 - len(top))
 
 
 def _count_features(labelled: DataFrame, characters: np.ndarray) -> DataFrame:
     """(feature, toxic, clean): labelled documents that hold each feature."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        restorer, known = Restorer(characters), {}
+        features = DocumentFeatures(characters)
         for frame in frames:
             found: dict[int, list[np.ndarray]] = {0: [], 1: []}
             for text, label in zip(frame["text"], frame["label"], strict=True):
-                if len(known) > REMEMBERED:
-                    known.clear()
-                own: set[int] = set()
-                for token in tokens(text):
-                    if token not in known:
-                        known[token] = [x for word in restorer.words(token) for x in word_features(word)]
-                    own.update(known[token])
+                own = set(chain.from_iterable(features.of(text)))
                 found[label].append(np.fromiter(own, np.int64, len(own)))
             for label, arrays in found.items():
-                features, n = np.unique(np.concatenate([np.array([], np.int64), *arrays]), return_counts=True)
-                yield pd.DataFrame({"feature": features, "toxic": n * label, "clean": n * (1 - label)})
+                held, n = np.unique(np.concatenate([np.array([], np.int64), *arrays]), return_counts=True)
+                yield pd.DataFrame({"feature": held, "toxic": n * label, "clean": n * (1 - label)})
 
     rows = labelled.mapInPandas(count, "feature bigint, toxic bigint, clean bigint")
     return rows.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))

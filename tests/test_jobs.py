@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tests.conftest import assert_same_rows, rows_of_spark
 from tidewater.operators.metrics import METRIC_COLUMNS, VESSEL_KEY
-from tidewater.plans import lake
+from tidewater.plans import activity, history, lake, weather
 
 PINNED = dt.datetime(2025, 1, 1)
 METRICS = ["run_date", *VESSEL_KEY, *METRIC_COLUMNS]
@@ -42,3 +44,24 @@ def test_range_run_equals_single_days(spark, tables, scratch):
                      rows_of_spark(_gold(spark, whole, "vessel_metrics"), METRICS))
     assert {r.run_date for r in _gold(spark, whole, "vessel_metrics").select("run_date").distinct().collect()} \
         <= set(days)
+
+
+@pytest.mark.parametrize(("job", "query"), [
+    (weather.run_port_arrival_weather, weather.port_arrival_weather),
+    (history.run_event_time_quarantine, activity.event_time_quarantine)])
+def test_rerun_replaces_processed_days(spark, tables, scratch, job, query):
+    src = tables("sf0.01")
+    rows = query(spark, src)
+    want = rows_of_spark(rows)
+    written = job(spark, src, scratch)
+    assert sum(written.values()) == len(want) > 0
+    # Rows left over in a processed day go with the rerun; a day that isn't processed keeps its rows.
+    other = dt.date(1999, 1, 1)
+    day = next(d for d, n in written.items() if n)
+    extra = spark.read.parquet(f"{scratch}/run_date={day}").limit(1)
+    extra.write.mode("append").parquet(f"{scratch}/run_date={day}")
+    extra.write.parquet(f"{scratch}/run_date={other}")
+    assert job(spark, src, scratch) == written
+    table = spark.read.parquet(scratch)
+    assert_same_rows(rows_of_spark(table.where(table.run_date != other), rows.columns), want)
+    assert table.where(table.run_date == other).count() == 1

@@ -25,7 +25,7 @@ from tidewater.operators import weather as wx
 from tidewater.operators.intervals import overlapping_pairs
 from tidewater.plans.lake import OPERATIONAL_IMPACT_SQL, operational_impact
 from tidewater.plans.sql_fragments import LATEST_VERSION, SILVER, SILVER_WEATHER, hourly, port_of
-from tidewater.sources.lake import present_days
+from tidewater.sources.lake import present_days, write_days
 from tidewater.sources.tables import LandedInputs
 
 ROUGH_WAVE_M = 2.5
@@ -204,6 +204,13 @@ def port_arrival_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "port_visit_duration_hrs", "wave_height_m", "wind_speed_kmh")
 
 
+def run_port_arrival_weather(spark: SparkSession, tables_dir: str, root: str) -> dict:
+    """Write the port visits with their weather, partitioned by run_date; every day with both inputs is replaced."""
+    t = LandedInputs(spark, tables_dir)
+    ready = im.ready_days(t.vessel_events, t.weather_responses).where("ready")
+    return write_days(port_arrival_weather(spark, tables_dir), root, present_days(ready))
+
+
 def impact_weather_asof(spark: SparkSession, tables_dir: str, within_hours: int = 3) -> DataFrame:
     """Loitering at known ports with the latest weather hour at or before its start, within a limit.
 

@@ -9,7 +9,9 @@ stays; where its words start again, they go.
    window that occurs twice is always estimated as repeated.
 2. A second pass takes only windows that are estimated as repeated. Runs of them are cut at places
    that depend on the words alone, so copies give equal stretches of text. Of equal
-   stretches the first stands for all; only its windows are compared one by one.
+   stretches the first stands for all.
+3. The same sketch over these different stretches shows which of their windows may also
+   occur in another one. Only those are compared one by one.
 
 The sketch has a fixed size. In a corpus that fills it, more windows than necessary reach the
 second pass, which settles them exactly; none is lost. The second pass
@@ -22,12 +24,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tidewater.llm.tables import read_table, saved
 
@@ -132,7 +136,7 @@ def groups(texts: pa.Array, length: int) -> Iterator[tuple[list[tuple[int, int]]
 
 
 def partition_sketches(texts: DataFrame, length: int) -> DataFrame:
-    """(segment, places, counts): the counters above 0 of the sketch of each group of texts."""
+    """(segment, gaps, counts): the counters above 0 of the sketch of each group of texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, pieces in groups(batch.column(0), length):
@@ -142,14 +146,17 @@ def partition_sketches(texts: DataFrame, length: int) -> DataFrame:
                 parts = words.hashes[np.unique(words.part[words.inside])]
                 places, counts = np.unique(np.concatenate(sketch_places(parts)), return_counts=True)
                 edges = np.searchsorted(places, np.arange(SEGMENTS + 1) << SEGMENT_BITS)
-                places = (places & (2**SEGMENT_BITS - 1)).astype(np.int32)
+                # Gaps between places are small numbers, which compress well.
+                gaps = np.diff(places, prepend=0).astype(np.int32)
+                first = edges[:-1][edges[:-1] < edges[1:]]
+                gaps[first] = places[first] & (2**SEGMENT_BITS - 1)
                 counts = np.minimum(counts, 255).astype(np.uint8)
                 held = [(k, a, b) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _, _ in held], pa.int32()), pa.array([places[a:b].tobytes() for _, a, b in held]),
-                     pa.array([counts[a:b].tobytes() for _, a, b in held])], ["segment", "places", "counts"])
+                    [pa.array([k for k, _, _ in held], pa.int32()), pa.array([gaps[a:b].tobytes() for _, a, b in held]),
+                     pa.array([counts[a:b].tobytes() for _, a, b in held])], ["segment", "gaps", "counts"])
 
-    return texts.mapInArrow(count, "segment int, places binary, counts binary")
+    return texts.mapInArrow(count, "segment int, gaps binary, counts binary")
 
 
 def merged_sketch(texts: DataFrame, length: int) -> np.ndarray:
@@ -161,12 +168,12 @@ def merged_sketch(texts: DataFrame, length: int) -> np.ndarray:
 
         own, total = None, np.zeros(0, np.uint8)
         for batch in batches:
-            for segment, places, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for segment, gaps, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if segment != own:
                     if own is not None:
                         yield bits()
                     own, total = segment, np.zeros(2**SEGMENT_BITS, np.uint8)
-                at = np.frombuffer(places, np.int32)
+                at = np.cumsum(np.frombuffer(gaps, np.int32))
                 total[at] = np.minimum(total[at].astype(np.int16) + np.frombuffer(counts, np.uint8), 255)
         if own is not None:
             yield bits()
@@ -237,27 +244,31 @@ def window_hashes(stretches: DataFrame, length: int) -> DataFrame:
 
 
 def repeats_of(docs: DataFrame, length: int) -> DataFrame:
-    """(doc, tag, marks) of documents with stretches: windows estimated as repeated, and those of them that come first.
+    """(doc, tag, marks) of documents with stretches.
 
-    A mark (start, n) with n > 0 is a stretch; with n = 0 it is a window that occurs nowhere earlier.
+    Each mark (step, start, n) says of ``n`` windows whether they occur earlier, as far as
+    known after that step; later steps correct earlier ones:
+    0: they do, if the sketch is right; 1: not in an equal stretch; 2: they may, in a different one; 3: they don't.
     """
-    first = F.min(F.struct("doc", "place")).alias("first")
-    found = saved(repeated_stretches(docs, length), "windows-stretches")
-    different = found.groupBy("words").agg(first).select("first.*", "words")
-    firsts = window_hashes(different, length).groupBy("window").agg(first).select("first.*", F.lit(0).alias("n"))
-    marks = found.select("doc", "place", "n").unionByName(firsts)
+    found = saved(repeated_stretches(docs, length), "windows-stretches", "zstd")
+    different = saved(found.groupBy("words").agg(F.min(F.struct("doc", "place", "n")).alias("first"))
+                      .select("first.*", "words"), "windows-different", "zstd")
+    unclear = saved(repeated_stretches(different.select("doc", "place", F.col("words").alias("text")), length),
+                    "windows-unclear", "zstd")
+    firsts = window_hashes(unclear, length).groupBy("window").agg(F.min(F.struct("doc", "place")).alias("first"))
+    steps = [found, different, unclear, firsts.select("first.*", F.lit(1).alias("n"))]
+    marks = reduce(DataFrame.unionByName, [rows.select("doc", "place", "n", F.lit(step).cast("byte").alias("step"))
+                                           for step, rows in enumerate(steps)])
     start = F.col("place").bitwiseAND(F.lit(2**32 - 1)).cast("int").alias("start")
     return (marks.groupBy("doc", F.shiftright("place", 32).cast("int").alias("tag"))
-            .agg(F.collect_list(F.struct(start, "n")).alias("marks")))
+            .agg(F.collect_list(F.struct("step", start, "n")).alias("marks")))
 
 
 def covered(marks: list[dict[str, int]], length: int) -> list[tuple[int, int]]:
     """Spans of words that repeated windows cover, from the marks of one document."""
-    start, n = np.array([(mark["start"], mark["n"]) for mark in marks], np.int64).T
-    late = np.zeros((start + n).max() + 1, np.int8)
-    for a, b in zip(start.tolist(), (start + n).tolist(), strict=True):
-        late[a:b] = 1
-    late[start[n == 0]] = 0
+    late = np.zeros(max(mark["start"] + mark["n"] for mark in marks), bool)
+    for step, start, n in sorted((mark["step"], mark["start"], mark["n"]) for mark in marks):
+        late[start:start + n] = step in (0, 2)
     places = np.flatnonzero(late)
     if not len(places):
         return []
@@ -282,11 +293,18 @@ def remove_windows(docs: DataFrame, length: int = 20, id_col: str = "doc_id", te
     placed = rows.select("doc", F.shiftleft(F.col("tag").cast("long"), 32).alias("place"), "text")
     marks = repeats_of(placed, length).select(F.col("doc").alias("_doc"), F.col("tag").alias("_tag"), "marks")
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shrink = ZstdCompressor().compress
+        for batch in batches:
+            packed = pa.array([shrink(text.as_py()) for text in batch.column(2)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), packed], ["doc", "tag", "packed"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = ZstdDecompressor().decompress
         for batch in batches:
             sizes, spans, kept = [], [], []
-            for text, own in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
-                words = text.as_py().split()
+            for packed, own in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
+                words = unpack(packed.as_py()).split()
                 gone = covered(own, length) if own else []
                 edges = [0, *(x for span in gone for x in span), len(words)]
                 sizes.append(len(words))
@@ -299,8 +317,11 @@ def remove_windows(docs: DataFrame, length: int = 20, id_col: str = "doc_id", te
                  pa.array(kept, pa.binary()).cast(pa.string())], [id_col, "n_words", "spans", "kept"])
 
     same = F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("tag") == F.col("_tag"))
-    schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_words bigint, spans array<struct<start: int, stop: int>>, kept string"
-    return rows.join(marks, same, "left").select("doc", "text", "marks").mapInArrow(cut, schema)
+    id_type = docs.schema[id_col].dataType.simpleString()
+    # The texts go to their marks in a compressed form; they are most of what this join moves.
+    packed = rows.select("doc", "tag", "text").mapInArrow(pack, f"doc {id_type}, tag int, packed binary")
+    schema = f"`{id_col}` {id_type}, n_words bigint, spans array<struct<start: int, stop: int>>, kept string"
+    return packed.join(marks, same, "left").select("doc", "packed", "marks").mapInArrow(cut, schema)
 
 
 def documents_without_repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

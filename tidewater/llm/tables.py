@@ -12,7 +12,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
+def saved(df: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint folder and read it back.
 
     This computes a costly result once and cuts its lineage: a lost executor
@@ -20,7 +20,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     exchange on both sides, so adaptive execution can split a hot key.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", codec).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

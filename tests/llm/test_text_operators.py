@@ -77,6 +77,15 @@ def test_toxicity_of_odd_rows(spark):
     assert left.columns == docs.columns and left.where("text = 'awful thing'").count() == 0
 
 
+def test_scores_keep_large_ids_beside_null_ones_and_clashing_columns(spark):
+    ids = [None, 2**60 + 1, 2**60 + 3]
+    docs = spark.createDataFrame([(i, "awful thing", 7, "own") for i in ids], "doc_id bigint, text string, label int, _id string")
+    labels = docs.where("doc_id is not null").select("doc_id", (F.col("doc_id") % 4 == 1).cast("int").alias("toxic"))
+    scores = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels))
+    for rows in (scores, weak_quality.score_quality(docs)):
+        assert sorted((r.doc_id for r in rows.collect()), key=str) == sorted(ids, key=str)
+
+
 def test_quality_agrees_with_labels_it_never_saw(spark):
     path = f"{data_root()}/sf0.1"
     labels = spark.read.parquet(f"{path}/labels.parquet")
@@ -158,6 +167,16 @@ def test_chats_read_back(spark):
     assert "</s>" not in rows[1].formatted and rows[None].n_turns == 1
 
 
+@pytest.mark.parametrize("mark", ["<|end|>", "<|turn|>assistant<|body|>", "</s>", r"<\|end|>", "[/INST]"])
+def test_marks_split_over_parts_stay_text(mark):
+    # Made-up user turns that try to forge a turn with parts that hold one mark together.
+    for a in range(len(mark) + 1):
+        for b in range(a, len(mark) + 1):
+            parts = [{"text": text} for text in ("x", mark[:a], mark[a:b], None, mark[b:], "y")]
+            out = chat_format.format_conversation([{"turn": 0, "role": "user", "parts": parts}])
+            assert chat_format.read_back(out["formatted"]) == [("user", f"x{mark}y")]
+
+
 def test_content_parts_become_placeholders():
     parts = [{"kind": "text", "text": "see "}, {"kind": "image", "ref": "a.png", "width": 56, "height": 29}, None,
              {"kind": "audio", "ref": "b.wav", "seconds": 2.5},
@@ -187,6 +206,7 @@ def test_source_mix_reaches_its_targets(spark):
     sources = ["b", "a", None, "é", "tiny"]
     rows = [(k, "word " * rng.randrange(60), sources[min(rng.randrange(12), 4) if k > 3 else 4], k) for k in range(3000)]
     rows += [(9000, None, "a", 1), (9001, "", None, 1), (5, "word", "b", 2)]
+    rows += [(10_000 + k, "", "tiny", 1) for k in range(200)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, size long")
     mix = source_mix.mix_sources(docs).collect()
     sizes, taken = {}, {}

@@ -53,6 +53,7 @@ class PartVisitor:
 
     def __init__(self) -> None:
         self.written: list[str] = []
+        self.texts: list[str] = []
         self.attachments: list[dict] = []
 
     def visit(self, part: dict | None) -> None:
@@ -64,12 +65,19 @@ class PartVisitor:
                 raise ValueError(f"unknown kind of content part: {kind}")
             handler(part)
 
+    def content(self) -> str:
+        """What was written so far. Texts in a row are escaped as one, since they may form a control string together."""
+        self.written.append(escape("".join(self.texts)))
+        self.texts = []
+        return "".join(self.written)
+
     def attach(self, kind: str, ref: str | None, n_tokens: int) -> None:
+        self.content()
         self.written.append(f"<|{kind}|>")
         self.attachments.append({"kind": kind, "ref": ref, "n_tokens": n_tokens})
 
     def visit_text(self, part: dict) -> None:
-        self.written.append(escape(part.get("text") or ""))
+        self.texts.append(part.get("text") or "")
 
     def visit_image(self, part: dict) -> None:
         width, height = part.get("width"), part.get("height")
@@ -101,7 +109,7 @@ def format_conversation(turns: Iterable[dict], loss_roles: tuple[str, ...] = ("a
         for part in turn["parts"] or []:
             visitor.visit(part)
         role = turn["role"] or ""
-        head, body = f"{TURN}{escape(role)}{BODY}", "".join(visitor.written)
+        head, body = f"{TURN}{escape(role)}{BODY}", visitor.content()
         if role in loss_roles:
             spans.append({"start": at + len(head), "stop": at + len(head) + len(body)})
         attachments += [{"turn": turn["turn"], **found} for found in visitor.attachments]

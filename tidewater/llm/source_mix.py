@@ -93,7 +93,8 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, total: float, max_epochs: flo
             .select("_source", F.coalesce("last_draw", F.shiftleft("_range", RANGE_SHIFT - 1) - 1).alias("cut")))
     return saved(filled.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
                  .select("source", "source_size", "weight", "target", "whole",
-                         F.coalesce("cut", F.lit(-1).cast("long")).alias("cut")), "mix-plan")
+                         # Where whole repetitions reach the target, no document is taken once more.
+                         F.when(F.col("part") > 0, F.col("cut")).otherwise(-1).cast("long").alias("cut")), "mix-plan")
 
 
 def repetitions(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:

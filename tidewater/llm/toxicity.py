@@ -243,8 +243,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     characters = character_model(docs, text_col)
     marks = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"),
                                                              F.col(label_col).cast("int").alias("label"))
-    labelled = saved(docs.join(marks, docs[id_col] == marks["_id"])
-                     .select(F.col("_id"), F.coalesce(text_col, F.lit("")).alias("text"), "label"), "toxicity-labelled")
+    texts = docs.select(F.col(id_col).alias("_doc"), F.coalesce(text_col, F.lit("")).alias("text"))
+    # There may be as many labels as documents, so they are never broadcast.
+    labelled = saved(texts.join(marks.hint("merge"), F.col("_doc") == F.col("_id")).select("_id", "text", "label"),
+                     "toxicity-labelled")
     total, toxic = labelled.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
     share = (toxic + 0.5) / (total + 1)
     odds = (F.col("toxic") + 10 * share) / (F.col("clean") + 10 * (1 - share))
@@ -290,10 +292,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         for frame in frames:
             inputs = np.array([[1.0, *scorer.strongest(text)] for text in frame["_text"]]).reshape(-1, 4)
             chance = 1 / (1 + np.exp(-np.clip(inputs @ model.weights, -30, 30)))
-            yield pd.DataFrame({id_col: frame[id_col], "score": chance})
+            yield pd.DataFrame({"_id": frame["_id"], "score": chance})
 
-    rows = docs.select(id_col, F.col(text_col).alias("_text"))
-    return rows.mapInPandas(score, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, score double")
+    # Ids cross pandas as text: it would turn whole numbers beside a null into floating-point ones.
+    rows = docs.select(F.col(id_col).cast("string").alias("_id"), F.col(text_col).alias("_text"))
+    return (rows.mapInPandas(score, "_id string, score double")
+            .select(F.col("_id").cast(docs.schema[id_col].dataType).alias(id_col), "score"))
 
 
 def held_out(id_col: str = "doc_id"):

@@ -176,11 +176,13 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         reader = Reader()
         for frame in frames:
             rows = [reader.read(text) for text in frame["_text"]]
-            yield pd.DataFrame(rows, columns=["votes", "buckets", "weights"]).assign(_id=frame["_id"].to_numpy())
+            yield pd.DataFrame(rows, columns=["votes", "buckets", "weights"]).assign(_id=frame["_id"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    table = saved(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-                  .mapInPandas(read, f"votes int, buckets array<int>, weights array<float>, _id {kind}"), "quality-votes")
+    # Ids cross pandas as text: it would turn whole numbers beside a null into floating-point ones.
+    table = saved(docs.select(F.col(id_col).cast("string").alias("_id"), F.col(text_col).alias("_text"))
+                  .mapInPandas(read, "votes int, buckets array<int>, weights array<float>, _id string")
+                  .withColumn("_id", F.col("_id").cast(kind)), "quality-votes")
     patterns = table.groupBy("votes").count().toPandas().sort_values("votes")
     numbers = patterns["votes"].to_numpy(np.int64)
     good, _ = estimate_accuracies(vote_table(numbers), patterns["count"].to_numpy(float))
@@ -194,11 +196,12 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for frame in frames:
             sums = np.array([model[b] @ w for b, w in zip(frame["buckets"], frame["weights"], strict=True)], float)
             scores = np.where(frame["empty"], 0.0, 1 / (1 + np.exp(-sums)))
-            yield pd.DataFrame({id_col: frame["_id"], "score": scores, "weak_label": frame["votes"].map(chance)})
+            yield pd.DataFrame({"_id": frame["_id"], "score": scores, "weak_label": frame["votes"].map(chance)})
 
-    scored = table.withColumn("empty", F.size("buckets") == 2).mapInPandas(
-        score, f"`{id_col}` {kind}, score double, weak_label double")
-    return scored.withColumn("kept", F.col("score") >= threshold)
+    scored = (table.withColumn("empty", F.size("buckets") == 2).withColumn("_id", F.col("_id").cast("string"))
+              .mapInPandas(score, "_id string, score double, weak_label double"))
+    return scored.select(F.col("_id").cast(kind).alias(id_col), "score", "weak_label",
+                         (F.col("score") >= threshold).alias("kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,9 +42,11 @@ def test_failed_and_empty_fetches_change_nothing(spark, scratch, tables):
 
 
 def test_text_after_a_body_is_quarantined(spark):
-    pages = spark.createDataFrame([page(1, [1.0]), page(2, [1.0], tail=" more"), page(3, [1.0], tail=", {}")], PAGES_SCHEMA)
-    assert {r.request_id: r.reason for r in feed.feed_page_quarantine(pages).collect()} == {2: "bad_json", 3: "bad_json"}
-    assert {r.request_id for r in feed.bronze_events(pages).collect()} == {1}
+    tails = ["", " ", " more", ", {}", "]", "] more", "}", "}]", "]}", ', "x": 1', "]]", '], "x": [1']
+    pages = spark.createDataFrame([page(k, [1.0], tail=tail) for k, tail in enumerate(tails)], PAGES_SCHEMA)
+    assert {r.request_id: r.reason for r in feed.feed_page_quarantine(pages).collect()} == {
+        k: "bad_json" for k in range(2, len(tails))}
+    assert {r.request_id for r in feed.bronze_events(pages).collect()} == {0, 1}
 
 
 def test_feed_queries_equal_written_tables(spark, tables, scratch):

@@ -16,7 +16,7 @@ from tidewater.llm.exact_dedup import drop_copies
 from tidewater.llm.piece_lattice import encode_pieces
 from tidewater.llm.simhash import drop_near_duplicates
 from tidewater.llm.source_mix import mixed_documents
-from tidewater.llm.tables import read_table, saved
+from tidewater.llm.tables import read_table, saved, with_ids
 from tidewater.llm.toxicity import drop_toxic, held_out
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -57,8 +57,8 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
-    docs = read_table(spark, tables_dir, "documents")
+    """Apply all stages to the documents table; rows without an id get one, so that every stage judges them."""
+    docs = with_ids(read_table(spark, tables_dir, "documents"))
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, tables_dir), f"pipeline-{name.replace(' ', '-')}")
     return docs

@@ -49,7 +49,11 @@ def test_drop_copies_keeps_columns_and_odd_rows(spark):
     left = exact_dedup.drop_copies(docs)
     assert left.columns == docs.columns
     assert sorted(row.doc_id for row in left.where("doc_id is not null").collect()) == [0, 1, 4, 5, 6, 7]
-    assert left.where("doc_id is null").count() == 1
+    assert left.where("doc_id is null").count() == 0
+    # A text that no named row has keeps one unnamed row, and two texts under one id both stay.
+    more = spark.createDataFrame([(None, "lone", "a"), (None, "lone", "a"), (9, "first", "a"), (9, "second", "a"),
+                                  (9, "second", "a")], SCHEMA)
+    assert sorted(row.text for row in exact_dedup.drop_copies(more).collect()) == ["first", "lone", "second"]
     assert exact_dedup.drop_copies(docs.limit(0)).count() == 0
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.conftest import data_root
-from tidewater.llm import chat_format, order_minhash, piece_lattice, source_mix, token_counts, toxicity, weak_quality
+from tidewater.llm import chat_format, hash_filter, order_minhash, piece_lattice, source_mix, token_counts, toxicity, weak_quality
 
 # Made up for the tests: odd white space, marks, scripts and unbroken runs.
 ODD_TEXTS = [None, "", " ", "a", "A  b\n\n c\t", "é́ 日本語 <|endoftext|> it's", "x" * 5000, "one two " * 3000,
@@ -75,6 +75,24 @@ def test_toxicity_of_odd_rows(spark):
     assert toxicity.score_toxicity(docs, empty).count() == docs.count()
     left = toxicity.drop_toxic(docs, labels)
     assert left.columns == docs.columns and left.where("text = 'awful thing'").count() == 0
+    # Rows without an id, and rows that repeat one, are judged by their text too.
+    unnamed = docs.withColumn("doc_id", F.when(F.col("doc_id") < len(ODD_TEXTS) + 60, F.col("doc_id")))
+    mixed = unnamed.unionByName(table(spark, ["awful thing", "fine thing"]).withColumn("doc_id", F.lit(None).cast("bigint")))
+    left = toxicity.drop_toxic(mixed, labels.where(F.col("doc_id") < len(ODD_TEXTS) + 60))
+    assert left.where("text = 'awful thing'").count() == 0 and left.where("text = 'fine thing'").count() == 61
+
+
+def test_hash_filter_misses_none_of_its_keys(spark):
+    keys = spark.range(5000).select(F.xxhash64("id").alias("hash"))
+    words = hash_filter.marked_words(keys, F.col("hash"))
+    inside = hash_filter.HashFilter(words.toArrow())
+    others = spark.range(5000, 10000).select(F.xxhash64("id").alias("hash"))
+    assert all(r.hash in inside for r in keys.collect())
+    assert sum(r.hash in inside for r in others.collect()) < 10
+    assert hash_filter.maybe_marked(keys, F.col("hash"), words).count() == 5000
+    assert hash_filter.maybe_marked(others, F.col("hash"), words).count() < 10
+    none = hash_filter.marked_words(keys.limit(0), F.col("hash"))
+    assert 0 not in hash_filter.HashFilter(none.toArrow()) and hash_filter.maybe_marked(keys, F.col("hash"), none).isEmpty()
 
 
 def test_scores_keep_large_ids_beside_null_ones_and_clashing_columns(spark):
@@ -231,4 +249,17 @@ def test_pipeline_keeps_the_columns_of_documents(spark):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, path)
         assert kept.columns == columns, name
-    assert corpus_pipeline.run(spark, path).count() == kept.count() > 0
+    pieces = corpus_pipeline.run(spark, path)
+    assert pieces.count() == kept.count() > 0 and pieces.where("not exact").isEmpty()
+
+
+def test_pipeline_of_empty_and_odd_tables(spark, scratch):
+    docs = spark.read.parquet(f"{data_root()}/sf0.001/documents.parquet")
+    labels = spark.read.parquet(f"{data_root()}/sf0.001/labels.parquet")
+    few = docs.limit(20)
+    unnamed = few.unionByName(few.withColumn("doc_id", F.lit(None).cast("bigint")))
+    for name, rows in [("empty", docs.limit(0)), ("odd", unnamed)]:
+        rows.write.parquet(f"{scratch}/{name}/documents.parquet")
+        labels.write.parquet(f"{scratch}/{name}/labels.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/empty").isEmpty()
+    assert corpus_pipeline.run(spark, f"{scratch}/odd").where(F.col("doc_id") >= 2**62).isEmpty()

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import keep_documents, read_table, saved
+from tidewater.llm.tables import read_table, saved, unused_name
 
 
 def text_hash(text: Column) -> Column:
@@ -50,10 +50,25 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """``docs`` with one document of each group of equal texts; repeated rows of one id come out once."""
-    kept = mark_copies(docs, id_col, text_col, keep).where(F.col("kept") & F.col(id_col).isNotNull())
-    named = keep_documents(docs.where(F.col(id_col).isNotNull()), kept.select(id_col), id_col)
-    return named.dropDuplicates([id_col]).unionByName(docs.where(F.col(id_col).isNull()))
+    """``docs`` with one document of each group of equal texts.
+
+    Repeated rows come out once; different texts under one id all stay. A row without an
+    id stays only if no equal text has one.
+    """
+    kept = mark_copies(docs, id_col, text_col, keep).where("kept")
+    digest = unused_name(docs, "text_sha256")
+    rows = docs.withColumn(digest, F.sha2(F.coalesce(text_col, F.lit("")), 256))
+
+    def chosen(side: DataFrame, decisions: DataFrame, keys: list[str]) -> DataFrame:
+        decisions = decisions.select(F.col(id_col).alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
+        same = side[digest] == decisions["_kept_text"]
+        if id_col in keys:
+            same = (side[id_col] == decisions["_kept_id"]) & same
+        return side.join(decisions, same, "left_semi").dropDuplicates(keys)
+
+    named, unnamed = F.col(id_col).isNotNull(), F.col(id_col).isNull()
+    return (chosen(rows.where(named), kept.where(named), [id_col, digest])
+            .unionByName(chosen(rows.where(unnamed), kept.where(unnamed), [digest])).drop(digest))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

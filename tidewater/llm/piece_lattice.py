@@ -36,13 +36,14 @@ from tidewater.llm.tables import read_table
 PIECE_BPE = "$TOKENIZER_DIR/piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
 UNIT = re.compile(r" *[^ \n]+| +|\n")
-REMEMBERED = 700_000
+# Units that a worker remembers: how many, and the longest of them in characters.
+REMEMBERED, LONGEST_REMEMBERED = 700_000, 64
 # Costs are whole millionths of a nat: sums are exact, so equal paths compare as equal.
 UNIT_COST = 1_000_000
 CHANGE = pa.struct([("at", pa.int32()), ("replaced", pa.int32()), ("ids", pa.list_(pa.int32()))])
 ALTERNATIVES = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(CHANGE))]))
 OUTPUT = ("ids array<int>, score double, alternatives "
-          "array<struct<score: double, changes: array<struct<at: int, replaced: int, ids: array<int>>>>>")
+          "array<struct<score: double, changes: array<struct<at: int, replaced: int, ids: array<int>>>>>, exact boolean")
 
 
 class Solved(dict[str, tuple[bytes, int, float]]):
@@ -55,7 +56,9 @@ class Solved(dict[str, tuple[bytes, int, float]]):
     def __missing__(self, unit: str) -> tuple[bytes, int, float]:
         if len(self) >= REMEMBERED:
             self.clear()
-        solved = self[unit] = self.solve(unit)
+        solved = self.solve(unit)
+        if len(unit) <= LONGEST_REMEMBERED:
+            self[unit] = solved
         return solved
 
 
@@ -98,7 +101,7 @@ class PieceLattice:
         self.byte_cost = max(cost for cost, _ in self.pieces.values()) + UNIT_COST
         self.known = Solved(self.solve)
         # The words with the closest second choices are few and recur in many texts.
-        self.n_best = lru_cache(100_000)(self.n_best)
+        self.remembered_n_best = lru_cache(100_000)(self.n_best)
 
     def as_bytes(self, char: str) -> tuple[int, tuple[int, ...]]:
         """The edge of a character that is no piece of its own: its bytes, each a piece."""
@@ -198,7 +201,8 @@ class PieceLattice:
         texts: list[tuple[int, tuple]] = [(0, ())]
         for k in options:
             chosen, least, _ = solved[k]
-            others = [x for x in self.n_best(units[k], n) if array("i", x[1]).tobytes() != chosen][:n - 1]
+            search = self.remembered_n_best if len(units[k]) <= LONGEST_REMEMBERED else self.n_best
+            others = [x for x in search(units[k], n) if array("i", x[1]).tobytes() != chosen][:n - 1]
             place = sum(map(len, written[:k])) // 4, len(solved[k][0]) // 4
             texts = nsmallest(n, [*texts, *((more + other - least, (*changes, (*place, own)))
                                             for more, changes in texts for other, own in others)])
@@ -230,20 +234,23 @@ def changed_ids(ids: list[int], changes: list[dict]) -> list[int]:
 
 def encode_pieces(docs: DataFrame, n: int = 3, model_file: str = PIECE_BPE, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """(id, ids, score, alternatives) of every row: its best segmentation and the next ``n`` - 1.
+    """(id, ids, score, alternatives, exact) of every row: its best segmentation and the next ``n`` - 1.
 
-    Null and empty texts have no ids, score 0 and no alternatives. Rows that repeat
-    are encoded each.
+    The ids are decoded again; ``exact`` says whether they gave the text back. Null and
+    empty texts have no ids, score 0 and no alternatives. Rows that repeat are encoded each.
     """
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = piece_lattice(model_file)
         for batch in batches:
-            found = [lattice.encode(text.as_py() or "", n) for text in batch.column(1)]
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            found = [lattice.encode(text, n) for text in texts]
+            exact = [lattice.decode(x[0].tolist()) == text for x, text in zip(found, texts, strict=True)]
             ends = np.cumsum([0, *(len(x[0]) for x in found)]).astype(np.int32)
             ids = np.concatenate([np.array([], np.int32), *(x[0] for x in found)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.ListArray.from_arrays(ends, ids), pa.array([x[1] for x in found], pa.float64()),
-                 pa.array([x[2] for x in found], ALTERNATIVES)], [id_col, "ids", "score", "alternatives"])
+                 pa.array([x[2] for x in found], ALTERNATIVES), pa.array(exact, pa.bool_())],
+                [id_col, "ids", "score", "alternatives", "exact"])
 
     return docs.select(id_col, text_col).mapInArrow(
         of_batches, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, {OUTPUT}")

@@ -24,6 +24,20 @@ def saved(df: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, stem: str) -> str:
+    """``stem``, lengthened until no column of ``df`` has that name."""
+    taken = {name.lower() for name in df.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
+def with_ids(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with an id of 2^62 or more, made from the text, where a row has none; equal texts get equal ids."""
+    own = F.shiftrightunsigned(F.xxhash64(F.coalesce(text_col, F.lit(""))), 2) + F.lit(2**62)
+    return docs.withColumn(id_col, F.coalesce(id_col, own))
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id is in ``kept``, with all their columns.
 

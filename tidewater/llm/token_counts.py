@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.tables import read_table
 
 BATCH_BYTES = 1 << 20
-# Lengths that a worker remembers; it starts afresh beyond them.
-REMEMBERED = 1_000_000
+# Parts whose lengths a worker remembers: how many before it starts afresh, and the longest in characters.
+REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 64
 WORD_BPE = "$TOKENIZER_DIR/word_bpe_49k.json"
 SPACED_PART = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 SPACE_BETWEEN = re.compile(r"(?<=[^ ]) (?=.)", re.DOTALL)
@@ -76,7 +76,11 @@ class PartLengths:
         new = set().union(*parts) - known.keys()
         for batch in byte_batches(new):
             known.update(zip(batch, self.lengths(batch), strict=True))
-        return [sum(map(known.__getitem__, own)) for own in parts]
+        counts = [sum(map(known.__getitem__, own)) for own in parts]
+        for part in new:
+            if len(part) > LONGEST_REMEMBERED:
+                del known[part]
+        return counts
 
 
 @cache

@@ -12,6 +12,10 @@ counts, over all labelled documents, how many toxic and clean ones hold it. A be
 that two or three different words of a document share counts on its own too: many forms
 of one word can speak for toxicity where a single form doesn't. The three words of a
 document that speak most for toxicity go into a logistic model.
+
+The words that speak for toxicity are a table without a limit on its size. Workers get
+a filter of bounded size made from it, which drops most other words where documents are
+read; an exact join with the table follows.
 """
 
 from __future__ import annotations
@@ -20,16 +24,20 @@ import re
 from collections import Counter
 from collections.abc import Container, Iterator
 from dataclasses import dataclass
-from heapq import nlargest
+from functools import reduce
 from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
-from tidewater.llm.tables import keep_documents, read_table, saved
+from tidewater.llm.exact_dedup import text_hash
+from tidewater.llm.hash_filter import HashFilter, marked_words, maybe_marked
+from tidewater.llm.tables import read_table, saved
 
 # Letters that a digit or sign may stand for.
 DISGUISES = {
@@ -46,7 +54,8 @@ UNCLEAR = re.compile(r"[^\W\d_][\W\d_]+[^\W\d_]|^[\d@$!|+€£]+[^\W\d_]|[^\W\d_
 BEGINNINGS = (4, 5, 6)
 # Different words of a document that share a beginning, and what turns its hash into that of the numbered feature.
 SHARED_BY = {2: 0x2545F4914F6CDD1D, 3: 0x5851F42D4C957F2D}
-REMEMBERED = 1_000_000
+# Tokens that a worker remembers: how many, and the longest of them in characters.
+REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 64
 
 
 def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -166,7 +175,9 @@ class DocumentFeatures:
         for token in tokens(text):
             hits = known.get(token)
             if hits is None:
-                hits = known[token] = self._look_up(token)
+                hits = self._look_up(token)
+                if len(token) <= LONGEST_REMEMBERED:
+                    known[token] = hits
             for word, own, beginnings in hits:
                 found[word] = own, beginnings
         held = Counter(chain.from_iterable(beginnings for _, beginnings in found.values()))
@@ -180,40 +191,16 @@ class DocumentFeatures:
 class ToxicityModel:
     """A character model, the words that speak for toxicity, and the weights of the logistic model.
 
-    ``counts`` holds toxic and clean documents for each feature hash in ``features``.
+    ``lexicon`` is a table (feature, toxic, clean) with the toxic and clean documents
+    that hold each feature; ``marks`` is its filter for workers.
     """
 
     characters: np.ndarray
-    features: np.ndarray
-    counts: np.ndarray
+    lexicon: DataFrame
+    marks: pa.Table
     share: float
     weights: np.ndarray | None = None
 
-    def evidence(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        """Log odds for toxicity beyond the average document's, drawn to 0 where few documents were seen."""
-        seen = 10.0
-        return np.log((toxic + seen * self.share) / (clean + seen * (1 - self.share))) - np.log(
-            self.share / (1 - self.share))
-
-
-class Scorer:
-    """Finds the strongest words of documents."""
-
-    def __init__(self, model: ToxicityModel) -> None:
-        self.rows = {feature: k for k, feature in enumerate(model.features.tolist())}
-        self.features = DocumentFeatures(model.characters, self.rows)
-        # As counted, and as counted without one toxic or one clean document: the one being scored.
-        toxic, clean = model.counts.T.astype(float)
-        self.levels = {None: model.evidence(toxic, clean).tolist(),
-                       1: model.evidence(np.maximum(toxic - 1, 0), clean).tolist(),
-                       0: model.evidence(toxic, np.maximum(clean - 1, 0)).tolist()}
-
-    def strongest(self, text: str | None, label: int | None = None) -> list[float]:
-        """Evidence of the three strongest words; ``label`` takes the document's own part out of the counts."""
-        rows, level = self.rows, self.levels[label]
-        top = nlargest(3, (max(level[rows[x]] for x in word) for word in self.features.of(text) if word))
-        return [max(x, 0.0) for x in top] + [0.0] * (3 - len(top))
-
 
 def _count_features(labelled: DataFrame, characters: np.ndarray) -> DataFrame:
     """(feature, toxic, clean): labelled documents that hold each feature."""
@@ -232,43 +219,89 @@ def _count_features(labelled: DataFrame, characters: np.ndarray) -> DataFrame:
     return rows.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
+def _labelled(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str) -> DataFrame:
+    """(_id, text, label) of the documents that ``labels`` marks 0 or 1.
+
+    Only texts that pass a filter of the labelled ids are shuffled. There may be as many
+    labels as documents, so they are never broadcast.
+    """
+    marks = labels.where(F.col(label_col).isin(0, 1)).select(
+        F.col(id_col).cast(docs.schema[id_col].dataType).alias("_id"), F.col(label_col).cast("int").alias("label"))
+    texts = docs.select(F.col(id_col).alias("_doc"), F.coalesce(text_col, F.lit("")).alias("text"))
+    likely = maybe_marked(texts, F.xxhash64("_doc"), marked_words(marks, F.xxhash64("_id")))
+    return likely.join(marks.hint("merge"), F.col("_doc") == F.col("_id")).select("_id", "text", "label")
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
-                   text_col: str = "text", lexicon_size: int = 50_000, fitted_rows: int = 20_000) -> ToxicityModel:
+                   text_col: str = "text", fitted_rows: int = 20_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks 0 or 1; null labels are left out.
 
-    The character model and the feature counts cover all rows. ``lexicon_size``
-    bounds the features that the model keeps (those that speak most for toxicity), and
-    the four weights of the logistic model are fitted on about ``fitted_rows`` rows.
+    The character model and the feature counts cover all rows. The lexicon holds every
+    feature that at least two toxic documents have and whose odds for toxicity are over
+    twice the average. The four weights of the logistic model are fitted on about
+    ``fitted_rows`` rows.
     """
     characters = character_model(docs, text_col)
-    marks = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"),
-                                                             F.col(label_col).cast("int").alias("label"))
-    texts = docs.select(F.col(id_col).alias("_doc"), F.coalesce(text_col, F.lit("")).alias("text"))
-    # There may be as many labels as documents, so they are never broadcast.
-    labelled = saved(texts.join(marks.hint("merge"), F.col("_doc") == F.col("_id")).select("_id", "text", "label"),
-                     "toxicity-labelled")
+    labelled = saved(_labelled(docs, labels, label_col, id_col, text_col), "toxicity-labelled")
     total, toxic = labelled.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
     share = (toxic + 0.5) / (total + 1)
     odds = (F.col("toxic") + 10 * share) / (F.col("clean") + 10 * (1 - share))
-    lexicon = (_count_features(labelled.select("text", "label"), characters)
-               .where((F.col("toxic") > 1) & (odds > 2 * share / (1 - share)))
-               .orderBy(odds.desc(), "feature").limit(lexicon_size).toPandas())
-    model = ToxicityModel(characters, lexicon["feature"].to_numpy(np.int64),
-                          lexicon[["toxic", "clean"]].to_numpy(np.int64), share)
-
-    def strongest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer = Scorer(model)
-        for frame in frames:
-            rows = [scorer.strongest(*row) for row in zip(frame["text"], frame["label"].tolist(), strict=True)]
-            yield pd.DataFrame(rows, columns=["a", "b", "c"]).assign(label=frame["label"].to_numpy())
+    lexicon = saved(_count_features(labelled.select("text", "label"), characters)
+                    .where((F.col("toxic") > 1) & (odds > 2 * share / (1 - share))), "toxicity-lexicon")
+    model = ToxicityModel(characters, lexicon, marked_words(lexicon, F.col("feature")).toArrow(), share)
 
     fraction = min(1.0, fitted_rows / max(total, 1))
     chosen = labelled.where(F.shiftrightunsigned(F.xxhash64("_id", F.lit(5)), 11) < int(fraction * 2**53))
-    rows = chosen.select("text", "label").mapInPandas(strongest, "a double, b double, c double, label int").toPandas()
+    rows = _strongest_words(_found_words(chosen, model, ["label"]), model, ["label"]).toPandas()
     model.weights = fit_logistic(rows[["a", "b", "c"]].to_numpy(float), rows["label"].to_numpy(float))
     return model
 
 
+def _found_words(docs: DataFrame, model: ToxicityModel, carried: list[str]) -> DataFrame:
+    """(_row, ``carried``, words) of every row, saved: the features of each word that may be in the lexicon."""
+    characters, marks = model.characters, model.marks
+    numbered = docs.select(F.monotonically_increasing_id().alias("_row"), *carried, "text")
+    kept = ["_row", *carried]
+    words = T.StructField("words", T.ArrayType(T.ArrayType(T.LongType())))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features = DocumentFeatures(characters, HashFilter(marks))
+        for batch in batches:
+            found = [[word for word in features.of(text) if word] for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept),
+                                              pa.array(found, pa.list_(pa.list_(pa.int64())))], [*kept, "words"])
+
+    # Saved, so that row numbers stay the same when a lost executor's tasks run again.
+    return saved(numbered.mapInArrow(find, T.StructType([*(numbered.schema[name] for name in kept), words])),
+                 "toxicity-words")
+
+
+def _evidence(toxic: Column, clean: Column, share: float) -> Column:
+    """Log odds for toxicity beyond the average document's, drawn to 0 where few documents were seen."""
+    seen = 10.0
+    return F.log((toxic + seen * share) / (clean + seen * (1 - share))) - float(np.log(share / (1 - share)))
+
+
+def _strongest_words(found: DataFrame, model: ToxicityModel, carried: list[str]) -> DataFrame:
+    """(``carried``, a, b, c) of every row: the evidence of its three strongest words, 0 where there are fewer.
+
+    A column ``label`` takes the document's own part out of the counts.
+    """
+    toxic, clean = F.col("toxic"), F.col("clean")
+    label = ["label"] if "label" in carried else []
+    if label:
+        toxic = F.greatest(toxic - F.col("label"), F.lit(0))
+        clean = F.greatest(clean - (1 - F.col("label")), F.lit(0))
+    features = (found.select("_row", *label, F.posexplode("words").alias("word", "features"))
+                .select("_row", *label, "word", F.explode("features").alias("feature")))
+    levels = features.join(model.lexicon, "feature").select("_row", "word", _evidence(toxic, clean, model.share).alias("level"))
+    words = levels.groupBy("_row", "word").agg(F.max("level").alias("level"))
+    top = words.groupBy("_row").agg(F.sort_array(F.collect_list("level"), asc=False).alias("levels"))
+    strongest = [F.greatest(F.coalesce(F.get("levels", F.lit(k)), F.lit(0.0)), F.lit(0.0)).alias(name)
+                 for k, name in enumerate("abc")]
+    return found.drop("words").join(top, "_row", "left").select(*carried, *strongest)
+
+
 def fit_logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float = 0.1, steps: int = 50) -> np.ndarray:
     """Weights of a logistic model, the constant first, by Newton's method; without rows all are 0."""
     inputs = np.column_stack([np.ones(len(inputs)), inputs])
@@ -285,19 +318,20 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float = 0.1, ste
     return weights
 
 
+def _scored(docs: DataFrame, model: ToxicityModel, id_col: str, text_col: str) -> DataFrame:
+    """(_id, _hash, score) of every row, with the hash of its text."""
+    text = F.coalesce(text_col, F.lit(""))
+    rows = docs.select(F.col(id_col).alias("_id"), text_hash(text).alias("_hash"), text.alias("text"))
+    carried = ["_id", "_hash"]
+    constant, *weights = model.weights.tolist()
+    total = reduce(lambda so_far, part: so_far + part[0] * F.col(part[1]), zip(weights, "abc", strict=True), F.lit(constant))
+    return (_strongest_words(_found_words(rows, model, carried), model, carried)
+            .select(*carried, (1 / (1 + F.exp(-total))).alias("score")))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, score) of every row: the chance, 0 to 1, that its text is toxic. Null counts as empty."""
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer = Scorer(model)
-        for frame in frames:
-            inputs = np.array([[1.0, *scorer.strongest(text)] for text in frame["_text"]]).reshape(-1, 4)
-            chance = 1 / (1 + np.exp(-np.clip(inputs @ model.weights, -30, 30)))
-            yield pd.DataFrame({"_id": frame["_id"], "score": chance})
-
-    # Ids cross pandas as text: it would turn whole numbers beside a null into floating-point ones.
-    rows = docs.select(F.col(id_col).cast("string").alias("_id"), F.col(text_col).alias("_text"))
-    return (rows.mapInPandas(score, "_id string, score double")
-            .select(F.col("_id").cast(docs.schema[id_col].dataType).alias(id_col), "score"))
+    return _scored(docs, model, id_col, text_col).select(F.col("_id").alias(id_col), "score")
 
 
 def held_out(id_col: str = "doc_id"):
@@ -306,9 +340,13 @@ def held_out(id_col: str = "doc_id"):
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more."""
-    scores = score_toxicity(docs, train_toxicity(docs, labels))
-    return keep_documents(docs, scores.where(F.col("score") < threshold).select("doc_id"))
+    """``docs`` without the rows whose text scores ``threshold`` or more.
+
+    Texts decide, not ids: rows without an id or with a repeated one are judged like any other.
+    """
+    scores = _scored(docs, train_toxicity(docs, labels), "doc_id", "text")
+    rejected = scores.where(F.col("score") >= threshold).select(F.col("_hash").alias("_rejected")).distinct()
+    return docs.join(rejected, text_hash(F.coalesce(docs["text"], F.lit(""))) == F.col("_rejected"), "left_anti")
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

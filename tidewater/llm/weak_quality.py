@@ -27,7 +27,8 @@ from tidewater.llm.tables import read_table, saved
 
 GOOD, BAD, SILENT = 1, 0, 2
 BUCKETS = 4096
-REMEMBERED = 1_000_000
+# Words that a worker remembers: how many, and the longest of them in characters.
+REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 64
 LETTERS = re.compile(r"[^\W\d_]+")
 SENTENCE_SIGNS = ".,;:!?'\"()-"
 
@@ -97,7 +98,9 @@ class Reader:
     def bucket(self, word: str) -> int:
         if len(self.known) >= REMEMBERED:
             self.known.clear()
-        found = self.known[word] = xxh32_intdigest(word_shape(word).encode("utf-8", "replace")) % (BUCKETS - 2) + 2
+        found = xxh32_intdigest(word_shape(word).encode("utf-8", "replace")) % (BUCKETS - 2) + 2
+        if len(word) <= LONGEST_REMEMBERED:
+            self.known[word] = found
         return found
 
     def read(self, text: str | None) -> tuple[int, list[int], list[float]]:

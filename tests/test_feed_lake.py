@@ -12,6 +12,7 @@ from tidewater.functions.ports import PortRules
 from tidewater.operators import feed
 from tidewater.plans import lake
 from tidewater.sources.feeds import PAGES_SCHEMA
+from tidewater.sources.lake import write_days
 from tidewater.sources.tables import LandedInputs
 
 DAY = dt.date(2025, 3, 5)
@@ -41,6 +42,46 @@ def test_failed_and_empty_fetches_change_nothing(spark, scratch, tables):
     assert run(page(5, [1.0], minute=2), page(4, [7.0], minute=1), page(6, [8.0], status=503, minute=3)) == ([1.0], 1)
 
 
+def test_each_response_is_fetched_once_and_both_jobs_write_one_silver_schema(spark, scratch, tables):
+    inputs = LandedInputs(spark, tables("sf0.001"))
+
+    def noted(responses, log):
+        """Stands in for a live service: notes every response that is asked for."""
+        def answer(batches):
+            for batch in batches:
+                with open(log, "a", encoding="utf-8") as out:
+                    out.write("one\n" * batch.num_rows)
+                yield batch
+        return responses.mapInArrow(answer, responses.schema)
+
+    pages, weather = inputs.event_pages, inputs.weather_responses
+    logs = f"{scratch}/pages.log", f"{scratch}/weather.log"
+    lake.run_feed_lake(spark, noted(pages, logs[0]), noted(weather, logs[1]), inputs.port_rules, f"{scratch}/feed")
+    for log, responses in zip(logs, (pages, weather), strict=True):
+        with open(log, encoding="utf-8") as lines:
+            assert len(lines.readlines()) == responses.count()
+
+    lake.run_silver_events(spark, tables("sf0.001"), f"{scratch}/landed")
+    silver = [spark.read.parquet(f"{scratch}/{job}/{lake.TABLES['silver_events']}") for job in ("feed", "landed")]
+    assert silver[0].schema == silver[1].schema and silver[0].where("ingested_at is null").isEmpty()
+
+    bronze = spark.read.schema(lake.BRONZE_EVENTS).json(f"{scratch}/feed/{lake.TABLES['bronze_events']}")
+    per_page = spark.read.parquet(f"{scratch}/feed/{lake.TABLES['page_events']}")
+    assert per_page.count() > 1 and per_page.agg(F.sum("events")).first()[0] == bronze.count()
+
+
+def test_counts_of_written_days_are_exact(spark, scratch):
+    first = dt.date(2025, 1, 1)
+    days = [first + dt.timedelta(k) for k in range(400)]
+    # Day k has k % 7 rows, dealt over many tasks; every seventh day is written empty.
+    rows = (spark.range(400).select(F.expr("date_add(date'2025-01-01', cast(id as int))").alias("run_date"),
+                                    F.explode(F.expr("sequence(0, id % 7)")).alias("n"))
+            .where("n > 0").repartition(16))
+    counts = write_days(rows, f"{scratch}/days", days, empty_days=False)
+    assert counts == {day: k % 7 for k, day in enumerate(days)}
+    assert write_days(rows.limit(0), f"{scratch}/none", days[:1]) == {first: 0}
+
+
 def test_text_after_a_body_is_quarantined(spark):
     tails = ["", " ", " more", ", {}", "]", "] more", "}", "}]", "]}", ', "x": 1', "]]", '], "x": [1']
     pages = spark.createDataFrame([page(k, [1.0], tail=tail) for k, tail in enumerate(tails)], PAGES_SCHEMA)

@@ -14,6 +14,7 @@ Layout under a lake root::
     gold/vessel_metrics  Parquet, partitioned by run_date
     gold/operational_impact  Parquet, partitioned by run_date
     quarantine/pages     feed pages that could not be landed
+    audit/page_events    events landed from each feed page
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from tidewater.operators import landings as ld
 from tidewater.operators import metrics as mt
 from tidewater.operators import weather as wx
 from tidewater.plans.sql_fragments import CURRENT_ROWS, LATEST_WEATHER, SILVER, SILVER_WEATHER, port_of
-from tidewater.sources.lake import present_days, read_days, write_days
+from tidewater.sources.lake import fetched, present_days, read_days, write_days
 from tidewater.sources.tables import LandedInputs
 
 log = logging.getLogger(__name__)
@@ -45,6 +46,7 @@ TABLES = {
     "vessel_metrics": "gold/vessel_metrics",
     "operational_impact": "gold/operational_impact",
     "feed_page_quarantine": "quarantine/pages",
+    "page_events": "audit/page_events",
     "event_time_quarantine": "quarantine/event_times",
 }
 
@@ -186,34 +188,42 @@ def run_bronze_events(spark: SparkSession, tables_dir: str, lake: str, from_date
 
 
 def land_pages(pages: DataFrame, lake: str) -> dict[dt.date, int]:
-    """Write the events of the fetches in effect to bronze and unusable pages to the quarantine."""
+    """Write the events of the fetches in effect to bronze and unusable pages to the quarantine.
+
+    How many events each page brought goes to a table of its own, counted from the bronze just written.
+    """
     days = present_days(pages)
     counts = write_days(feed.bronze_in_effect(pages), f"{lake}/{TABLES['bronze_events']}", days, fmt="json",
                         extra_partitions=("request_region",), empty_days=False)
     for day, n in counts.items():
         log.info("bronze events %s: %d events", day, n)
+    if landed := [day for day, n in counts.items() if n]:
+        bronze = read_days(pages.sparkSession, f"{lake}/{TABLES['bronze_events']}", BRONZE_EVENTS, landed, "json")
+        write_days(feed.events_per_page(bronze), f"{lake}/{TABLES['page_events']}", landed)
     write_days(feed.unusable_pages(pages), f"{lake}/{TABLES['feed_page_quarantine']}", days)
     return counts
 
 
 def run_feed_lake(spark: SparkSession, pages: DataFrame, responses: DataFrame, rules: PortRules,
-                  lake: str) -> dict[str, dict[dt.date, int]]:
+                  lake: str, ingested_at: dt.datetime | None = None) -> dict[str, dict[dt.date, int]]:
     """Fetched event pages and weather responses through bronze and silver to both gold tables.
 
-    Silver events are built from the bronze events just landed. A day whose fetches
+    Both inputs may read live services: each is fetched once and saved before anything uses it. Silver events are built from the bronze events just landed. A day whose fetches
     all failed or brought nothing keeps its tables; operational impact also needs a
     weather response of any status for its day.
     """
+    pages, responses = fetched(pages, "event-pages"), fetched(responses, "weather-responses")
     written = {"bronze_events": land_pages(pages, lake)}
     landed = [day for day, n in written["bronze_events"].items() if n]
     weather_days = present_days(responses)
     written["bronze_weather"] = write_days(wx.bronze_weather(responses), f"{lake}/{TABLES['bronze_weather']}", weather_days)
     if weather_days:
-        written["silver_weather"] = run_silver_weather(spark, lake, weather_days)
+        written["silver_weather"] = run_silver_weather(spark, lake, weather_days, ingested_at)
     if not landed:
         return written
     bronze = read_days(spark, f"{lake}/{TABLES['bronze_events']}", days=landed, fmt="json", schema=BRONZE_EVENTS)
-    written["silver_events"] = write_days(feed.page_events_flat(bronze), f"{lake}/{TABLES['silver_events']}", landed)
+    written["silver_events"] = write_days(feed.silver_events(bronze, ingested_at),
+                                          f"{lake}/{TABLES['silver_events']}", landed)
     written["vessel_metrics"] = run_vessel_metrics(spark, lake, landed)
     ready = sorted(set(landed) & set(weather_days))
     if skipped := sorted(set(landed) ^ set(ready)):

@@ -5,7 +5,9 @@ days stay as they are. Days that were processed but produced no rows are
 emptied explicitly, because dynamic overwrite only touches days that appear in
 the data. Per-day row counts come from the write job itself through
 ``DataFrame.observe``, so nothing is computed twice and no rows are collected:
-only the list of processed dates and one count per date come back.
+only the list of processed dates and one count per date come back. They are one
+histogram with a bin for each day, so a row costs about the same however many days
+are written.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import fresh_dir
+
 PARTITION = "run_date"
 
 
@@ -42,18 +46,22 @@ def write_days(df: DataFrame, root: str, days: Iterable, fmt: str = "parquet",
     """
     spark = df.sparkSession
     dates = _as_dates(days)
-    observation = Observation(f"rows_per_day_{id(df)}")
-    metrics = [F.count_if(F.col(PARTITION) == F.lit(d)).alias(d.isoformat()) for d in dates]
-    if not metrics:
+    if not dates:
         return {}
+    observation = Observation(f"rows_per_day_{id(df)}")
+    # With a bin for every day the histogram is exact; merged parts may hold a day twice.
+    day = F.when(F.col(PARTITION).isin(dates), F.unix_date(PARTITION).cast("double"))
+    per_day = F.histogram_numeric(day, F.lit(max(len(dates), 2))).alias("per_day")
     # One task per day partition is the wrong shape for a hot day; rebalance
     # splits large days and merges small ones into sensible files. Rows are counted
     # above it: below, the count is lost when the whole result is empty.
-    observed = (df.hint("rebalance", PARTITION) if rebalance else df).observe(observation, *metrics)
+    observed = (df.hint("rebalance", PARTITION) if rebalance else df).observe(observation, per_day)
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer = writer.partitionBy(PARTITION, *extra_partitions)
     getattr(writer, fmt)(root)
-    counts = {dt.date.fromisoformat(k): int(v) for k, v in observation.get.items()}
+    counts = dict.fromkeys(dates, 0)
+    for day_number, rows in observation.get["per_day"] or []:
+        counts[dt.date(1970, 1, 1) + dt.timedelta(round(day_number))] += int(rows)
     if empty_days:
         schema = T.StructType([f for f in df.schema.fields
                                if f.name not in (PARTITION, *extra_partitions)])
@@ -82,6 +90,14 @@ def read_days(spark: SparkSession, root: str, schema: T.StructType | str | None
     return df
 
 
+def fetched(responses: DataFrame, purpose: str) -> DataFrame:
+    """Raw responses written to a new shared folder: later steps read them there and don't repeat any request."""
+    spark = responses.sparkSession
+    path = fresh_dir(spark, purpose)
+    responses.write.parquet(path)
+    return spark.read.schema(responses.schema).parquet(path)
+
+
 def present_days(df: DataFrame) -> list[dt.date]:
     """Distinct run dates of a DataFrame (a short list: one entry per day)."""
     return sorted(r[0] for r in df.select(PARTITION).distinct().collect() if r[0] is not None)

@@ -1,4 +1,4 @@
-"""Connected components of a membership graph, without materialising pairs.
+"""Connected components of a membership graph, without materialising pairs, and importance of nodes.
 
 Members (vessels) belong to groups (port-hours); two members are linked when
 they share a group. Instead of emitting every pair of a group, which is
@@ -49,3 +49,29 @@ def connected_components(memberships: DataFrame, member: str = "member", group:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select(member, F.col("label").alias("component"), "component_size"))
+
+
+def node_importance(nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """(node, importance) by weighted PageRank; importances sum to 1.
+
+    ``nodes`` holds each node once, ``moves`` (source, target, weight) each pair once. Mass that
+    no move carries on is spread evenly over all nodes. Such an even share only scales the result,
+    so the rounds solve ``score = 1 + damping * arriving`` and the scores are scaled at the end.
+    Rounds go on until five of them shift less than ``tolerance`` of all scores.
+    """
+    leaving = moves.groupBy("source").agg(F.sum("weight").alias("_all"))
+    shares = (moves.join(leaving, "source")
+              .select("source", "target", (damping * F.col("weight") / F.col("_all")).alias("_share")).checkpoint())
+    floor = nodes.select("node", F.lit(1.0).alias("score")).checkpoint()
+    scores, shifted = floor.withColumn("score", F.lit(1 / (1 - damping))), 1.0
+    while shifted > tolerance:
+        step = scores
+        for _ in range(5):
+            arriving = (shares.join(step, shares["source"] == step["node"])
+                        .select(F.col("target").alias("node"), (F.col("_share") * F.col("score")).alias("score")))
+            step = floor.unionByName(arriving).groupBy("node").agg(F.sum("score").alias("score"))
+        step = step.checkpoint()
+        both = step.join(scores.withColumnRenamed("score", "_old"), "node")
+        total, moved = both.agg(F.sum("score"), F.sum(F.abs(F.col("score") - F.col("_old")))).first()
+        scores, shifted = step, moved / total if total else 0.0
+    return scores.select("node", (F.col("score") / F.lit(total)).alias("importance"))

@@ -15,7 +15,7 @@ ordering across buckets agrees with ordering inside one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,3 +118,22 @@ def count_ahead(df: DataFrame, key: str, time: str, span_micros: int, out: str)
     passed = F.count(F.lit(1)).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     counted = own.unionByName(ahead).withColumn(out, reached - passed)
     return counted.where("_own").select(*df.columns, out)
+
+
+def common_runs(steps: DataFrame, key: str, place: str, value: str, least: int) -> Iterator[DataFrame]:
+    """Runs of neighbouring values that at least ``least`` keys share, one table (run, keys, times) per length from 2.
+
+    ``steps`` numbers each key's values by ``place`` without holes. A run can only be common if both
+    runs that are one value shorter are, so each length is built from the common runs before it,
+    joined by key and place. The lengths end where no run is common any more.
+    """
+    runs = steps.select(key, place, F.array(value).alias("run"))
+    while True:
+        following = runs.select(key, (F.col(place) - 1).alias(place), F.element_at("run", -1).alias("_last"))
+        longer = runs.join(following, [key, place]).select(key, place, F.array_append("run", F.col("_last")).alias("run"))
+        common = (longer.groupBy("run").agg(F.count_distinct(key).alias("keys"), F.count(F.lit(1)).alias("times"))
+                  .where(F.col("keys") >= least).checkpoint())
+        if common.isEmpty():
+            return
+        yield common
+        runs = longer.join(common.select("run"), "run", "left_semi").checkpoint()

@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 
 from tests.conftest import assert_same_rows, rows_of_spark
+from tidewater.operators.events import event_versions
 from tidewater.operators.metrics import METRIC_COLUMNS, VESSEL_KEY
 from tidewater.plans import activity, history, lake, weather
+from tidewater.sources.tables import LandedInputs
 
 PINNED = dt.datetime(2025, 1, 1)
 METRICS = ["run_date", *VESSEL_KEY, *METRIC_COLUMNS]
@@ -65,3 +67,13 @@ def test_rerun_replaces_processed_days(spark, tables, scratch, job, query):
     table = spark.read.parquet(scratch)
     assert_same_rows(rows_of_spark(table.where(table.run_date != other), rows.columns), want)
     assert table.where(table.run_date == other).count() == 1
+
+
+@pytest.mark.parametrize("order", [[0, 1], [1, 0, 1]])
+def test_stored_versions_equal_a_full_rebuild(spark, tables, scratch, order):
+    landed = LandedInputs(spark, tables("sf0.01")).vessel_events
+    parts = [landed.where("landing_id % 2 = 0"), landed.where("landing_id % 2 = 1")]
+    for part in order:
+        history.store_event_versions(parts[part], scratch)
+    want = event_versions(landed)
+    assert_same_rows(rows_of_spark(spark.read.parquet(scratch), want.columns), rows_of_spark(want))

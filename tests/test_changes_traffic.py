@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import assert_same_rows, check_against_sql, duck, rows_of_spark
-from tidewater.plans import changes, traffic
+from tidewater.plans import changes, forecast, network, traffic
 from tidewater.plans.sql_fragments import SILVER, port_of
 from tidewater.sources.lake import read_days
 from tidewater.sources.tables import LandedInputs
@@ -111,3 +111,13 @@ def test_level_shifts():
 def test_shifts_of_ports(spark, tables):
     found = traffic.port_activity_shifts(spark, tables("sf0.01")).collect()
     assert all(r.visits_before != r.visits_after for r in found)
+
+
+@pytest.mark.parametrize("query", [changes.vessel_metrics_changes, traffic.port_traffic_28d, traffic.port_activity_shifts,
+                                   network.anchorage_importance, network.common_port_routes, forecast.wave_forecast])
+def test_empty_tables_give_no_rows(spark, tables, scratch, query):
+    source = LandedInputs(spark, tables("sf0.001"))
+    for name in ("vessel_events", "weather_responses", "port_aliases"):
+        rows = source.table(name)
+        (rows if name == "port_aliases" else rows.limit(0)).write.parquet(f"{scratch}/{name}.parquet")
+    assert query(spark, scratch).count() == 0

@@ -8,6 +8,8 @@ went; no day is computed again from its events.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -85,29 +87,32 @@ def metrics_from_changes(changes: DataFrame) -> DataFrame:
             .select("run_date", *VESSEL_KEY, "_last.*").where("change <> 'removed'").drop("change"))
 
 
-def record_landings(landed: DataFrame, root: str) -> None:
+def record_landings(landed: DataFrame, root: str) -> list[dt.date]:
     """Take in whole landings: keep their totals, bring the change feed and the metrics of their days up to date.
 
     ``root`` gets three tables: ``totals``, ``changes`` and ``metrics``. Only days that the landings
     hold are written. Landings may come in any order: one that arrives late takes its place among
     the changes. One that comes twice changes nothing, also after a run that stopped halfway.
+    Returns the days; without any, nothing is written.
     """
     spark, days = landed.sparkSession, present_days(landed)
     if not days:
-        return
+        return days
     totals = landing_totals(landed)
     totals.write.mode("append").partitionBy("run_date").parquet(f"{root}/totals")
     kept = read_days(spark, f"{root}/totals", totals.schema, days).distinct()
     changes = metric_changes(kept)
     write_days(changes, f"{root}/changes", days)
     write_days(metrics_from_changes(read_days(spark, f"{root}/changes", changes.schema, days)), f"{root}/metrics", days)
+    return days
 
 
 def vessel_metrics_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change feed of the daily vessel metrics over all landings."""
-    root = fresh_dir(spark, "vessel-metrics")
-    record_landings(LandedInputs(spark, tables_dir).vessel_events, root)
-    return read_days(spark, f"{root}/changes").select(*LANDING, "run_date", *VESSEL_KEY, "change", *METRICS)
+    landed, root = LandedInputs(spark, tables_dir).vessel_events, fresh_dir(spark, "vessel-metrics")
+    days = record_landings(landed, root)
+    feed = read_days(spark, f"{root}/changes") if days else metric_changes(landing_totals(landed))
+    return feed.select(*LANDING, "run_date", *VESSEL_KEY, "change", *METRICS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

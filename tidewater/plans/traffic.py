@@ -42,13 +42,17 @@ def daily_summaries(events: DataFrame) -> DataFrame:
                  F.kll_sketch_agg_double(visit, VISIT_SKETCH_SIZE).alias("visit_hours")))
 
 
+def port_summaries(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
+    """Summaries of the known ports from the landings in effect, for the given days or all."""
+    t = LandedInputs(spark, tables_dir)
+    landed = t.vessel_events if days is None else t.vessel_events.where(F.col("run_date").isin(list(days)))
+    return daily_summaries(ev.silver_events(landed).withColumn("port", t.port_rules.port_of("port_name", unknown=None)))
+
+
 def store_summaries(spark: SparkSession, tables_dir: str, root: str, days: Iterable | None = None) -> dict[dt.date, int]:
     """Write the summaries of the given days (default: all landed days); other days keep theirs."""
-    t = LandedInputs(spark, tables_dir)
-    landed = t.vessel_events
-    days = present_days(landed) if days is None else list(days)
-    silver = ev.silver_events(landed.where(F.col("run_date").isin(days)))
-    return write_days(daily_summaries(silver.withColumn("port", t.port_rules.port_of("port_name", unknown=None))), root, days)
+    days = present_days(LandedInputs(spark, tables_dir).vessel_events) if days is None else list(days)
+    return write_days(port_summaries(spark, tables_dir, days), root, days)
 
 
 def _answers(over: Window | None = None) -> list[Column]:
@@ -83,7 +87,8 @@ def port_traffic_28d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per known port and landed day: events, distinct vessels and median visit length of the last 28 days."""
     root = fresh_dir(spark, "port-summaries")
     days = list(store_summaries(spark, tables_dir, root))
-    return rolling_traffic(read_days(spark, root), days)
+    # Without any landed day nothing is stored.
+    return rolling_traffic(read_days(spark, root) if days else port_summaries(spark, tables_dir), days)
 
 
 def level_shifts(values: np.ndarray, weekdays: np.ndarray, shortest: int = 7) -> list[int]:

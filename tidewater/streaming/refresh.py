@@ -2,11 +2,12 @@
 
 Both landed inputs are read as one stream (a union of two file streams, each
 row carrying either an event or a weather response), so one checkpoint
-orders all progress and no two batches rebuild the same day at once. Per
-micro-batch the rows are stored under the batch id, the run dates they touch
-are listed (one small action) and each touched day is rebuilt in full from
-every row landed so far: silver events and weather, daily vessel metrics and,
-for days holding both inputs, operational impact. The current-landing rule is
+orders all progress. Per micro-batch the rows are stored under the batch id and
+the run dates they touch are marked. Once no landing is left, each marked day is
+rebuilt in full from every row landed so far: silver events and weather, daily
+vessel metrics and, for days holding both inputs, operational impact. A day that many
+batches touch is thus rebuilt once, and marks left by a job that stopped are
+worked off by the next one. The current-landing rule is
 applied during the rebuild, so a late or repeated landing replaces its day's
 results and a replayed batch rewrites the same partitions with the same rows.
 """
@@ -25,11 +26,13 @@ from tidewater.operators import impact as im
 from tidewater.operators import metrics as mt
 from tidewater.operators import weather as wx
 from tidewater.sources.lake import read_days, write_days
-from tidewater.streaming.landing import (ensure_table, landing_stream, read_stored, run_until_caught_up,
+from tidewater.streaming.landing import (BATCH, ensure_table, landing_stream, read_stored, run_until_caught_up,
                                          store_batch)
 
 LANDED_EVENTS = "landed/vessel_events"
 LANDED_WEATHER = "landed/weather_responses"
+TOUCHED_DAYS = "landed/touched_days"
+TOUCHED_SCHEMA = T.StructType([T.StructField("run_date", T.DateType()), T.StructField("waiting", T.BooleanType())])
 SILVER_EVENTS = "silver/events"
 SILVER_WEATHER = "silver/weather"
 VESSEL_METRICS = "gold/vessel_metrics"
@@ -63,6 +66,11 @@ class LakeRefresh:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's landings, then rebuild every run date they touch."""
+        self.store(batch, batch_id)
+        self.rebuild_touched(batch.sparkSession)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's landings and mark the run dates they touch."""
         batch = batch.persist()
         try:
             day = F.coalesce(F.col("event.run_date"), F.col("weather.run_date"))
@@ -76,7 +84,22 @@ class LakeRefresh:
                         self.path(LANDED_WEATHER), batch_id, ["run_date"])
         finally:
             batch.unpersist()
-        self.rebuild(batch.sparkSession, days)
+        self.mark(batch.sparkSession, [(day, batch_id) for day in days], waiting=True)
+
+    def mark(self, spark: SparkSession, touched: list[tuple[dt.date, int]], waiting: bool) -> None:
+        """Note for each day and batch that touched it whether the day still waits to be rebuilt."""
+        rows = spark.createDataFrame(touched, "run_date date, batch_id bigint").coalesce(1)
+        (rows.select("run_date", F.lit(waiting).alias("waiting"), BATCH)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH).parquet(self.path(TOUCHED_DAYS)))
+
+    def rebuild_touched(self, spark: SparkSession) -> None:
+        """Rebuild every marked day once, however many batches touched it."""
+        marks = spark.read.schema(T.StructType([*TOUCHED_SCHEMA, T.StructField(BATCH, T.LongType())])).parquet(self.path(TOUCHED_DAYS))
+        touched = [(row.run_date, row[BATCH]) for row in marks.where("waiting").collect()]
+        if touched:
+            self.rebuild(spark, sorted({day for day, _ in touched}))
+            self.mark(spark, touched, waiting=False)
 
     def rebuild(self, spark: SparkSession, days: list[dt.date]) -> dict[str, dict[dt.date, int]]:
         """Recompute silver and gold for ``days`` from every row landed so far."""
@@ -112,10 +135,12 @@ def refresh_from_landings(spark: SparkSession, events_folder: str, weather_folde
     job = LakeRefresh(lake, rules, events_schema, weather_schema, ingested_at)
     ensure_table(spark, job.path(LANDED_EVENTS), events_schema, ["run_date"])
     ensure_table(spark, job.path(LANDED_WEATHER), weather_schema, ["run_date"])
+    ensure_table(spark, job.path(TOUCHED_DAYS), TOUCHED_SCHEMA)
     stream = landings_stream(spark, events_folder, weather_folder, events_schema, weather_schema,
                              max_files_per_trigger)
-    run_until_caught_up(stream, job.handle, checkpoint or f"{job.lake}/_checkpoints/refresh",
+    run_until_caught_up(stream, job.store, checkpoint or f"{job.lake}/_checkpoints/refresh",
                         name=None)
+    job.rebuild_touched(spark)
     return job
 
 

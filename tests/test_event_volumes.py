@@ -44,3 +44,9 @@ def test_rows_in_effect_are_not_shuffled(spark, folder):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert ld.current_rows(events).count() == 80
+
+
+def test_clusters_are_fitted_to_stored_profiles(spark, folder):
+    clusters = models.vessel_behavior_clusters(spark, folder, k=2)
+    assert not reads_events(clusters)
+    assert {row.vessel_id: row.events for row in clusters.collect()} == {"v0": 80.0, "v1": 80.0}

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.ports import UNKNOWN_PORT
 from tidewater.operators import events as ev
 from tidewater.session import fresh_dir
+from tidewater.sources.lake import fetched
 from tidewater.sources.tables import LandedInputs
 
 log = logging.getLogger(__name__)
@@ -122,7 +123,8 @@ def vessel_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 5,
     do not decide the groups alone. The fitted model is saved.
     """
     t = LandedInputs(spark, tables_dir)
-    profiles = vessel_profiles(ev.event_versions(t.vessel_events), t.port_rules)
+    # Fitting passes over the profiles many times.
+    profiles = fetched(vessel_profiles(ev.event_versions(t.vessel_events), t.port_rules), "vessel-profiles")
     prepared = profiles.select("*", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"log_{c}")
                                       for c in PROFILE])
     model = cluster_pipeline(k).fit(prepared)

@@ -90,12 +90,12 @@ def read_days(spark: SparkSession, root: str, schema: T.StructType | str | None
     return df
 
 
-def fetched(responses: DataFrame, purpose: str) -> DataFrame:
-    """Raw responses written to a new shared folder: later steps read them there and don't repeat any request."""
-    spark = responses.sparkSession
+def fetched(rows: DataFrame, purpose: str) -> DataFrame:
+    """Rows written to a new shared folder: later steps read them there and repeat no request or computation."""
+    spark = rows.sparkSession
     path = fresh_dir(spark, purpose)
-    responses.write.parquet(path)
-    return spark.read.schema(responses.schema).parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def present_days(df: DataFrame) -> list[dt.date]:

@@ -50,3 +50,18 @@ def test_clusters_are_fitted_to_stored_profiles(spark, folder):
     clusters = models.vessel_behavior_clusters(spark, folder, k=2)
     assert not reads_events(clusters)
     assert {row.vessel_id: row.events for row in clusters.collect()} == {"v0": 80.0, "v1": 80.0}
+
+
+def test_repeated_deliveries_send_each_row_once(spark, scratch):
+    """Made-up deliveries: equal ones, two zeros that are equal, and a value against none."""
+    def row(key, hours, landing):
+        day = dt.date(2025, 4, landing)
+        return (key, "gap", None, None, None, None, None, hours and (hours[0], None), None, "r", day, landing,
+                dt.datetime(2025, 4, landing))
+
+    rows = [row("same", (1.0,), 1), row("same", (1.0,), 2), row("zeros", (0.0,), 1), row("zeros", (-0.0,), 1),
+            row("none", None, 1), row("none", (None,), 2), row("once", None, 1)]
+    spark.createDataFrame(rows, VESSEL_EVENTS).write.parquet(f"{scratch}/vessel_events.parquet")
+    found = activity.duplicate_event_deliveries(spark, scratch)
+    assert "Expand" not in plan_of(found)
+    assert sorted(map(tuple, found.collect())) == [("none", 2, 2, 2, True), ("same", 2, 2, 2, False), ("zeros", 2, 1, 1, False)]

@@ -65,3 +65,9 @@ def test_repeated_deliveries_send_each_row_once(spark, scratch):
     found = activity.duplicate_event_deliveries(spark, scratch)
     assert "Expand" not in plan_of(found)
     assert sorted(map(tuple, found.collect())) == [("none", 2, 2, 2, True), ("same", 2, 2, 2, False), ("zeros", 2, 1, 1, False)]
+
+
+def test_gap_classifier_is_fitted_to_stored_examples(spark, folder):
+    scored = models.intentional_gap_classifier(spark, folder)
+    assert not reads_events(scored)
+    assert scored.count() == 50

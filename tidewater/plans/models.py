@@ -65,7 +65,8 @@ def train_gap_classifier(versions: DataFrame, model_dir: str, test_from: dt.date
 
     Returns (scored test rows, test area under the ROC curve).
     """
-    examples = gap_examples(versions)
+    # Fitting passes over the examples many times.
+    examples = fetched(gap_examples(versions), "gap-examples")
     train = examples.where(F.col("run_date") < F.lit(test_from))
     test = examples.where(F.col("run_date") >= F.lit(test_from))
     model = gap_pipeline().fit(train)

@@ -71,3 +71,11 @@ def test_gap_classifier_is_fitted_to_stored_examples(spark, folder):
     scored = models.intentional_gap_classifier(spark, folder)
     assert not reads_events(scored)
     assert scored.count() == 50
+
+
+def test_changes_of_reruns_do_not_shuffle_events(spark, folder):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan_of(activity.metrics_rerun_changes(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

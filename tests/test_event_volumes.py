@@ -79,3 +79,11 @@ def test_changes_of_reruns_do_not_shuffle_events(spark, folder):
         assert "SortMergeJoin" not in plan_of(activity.metrics_rerun_changes(spark, folder))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_vessel_history_reads_events_once(spark, folder):
+    found = history.vessel_dimension_history(spark, folder)
+    assert not reads_events(found)
+    rows = found.orderBy("vessel_id", F.col("valid_from")).select("vessel_id", "first_event_id", "vessel_name", "events")
+    assert [tuple(row) for row in rows.collect()] == [
+        ("v0", "e000", "Old", 40), ("v0", "e080", "New", 40), ("v1", "e001", "Old", 40), ("v1", "e081", "New", 40)]

@@ -49,9 +49,13 @@ def _output(df: DataFrame, joined: DataFrame, extra: list[Column], keep_buckets:
 
 
 def previous_row(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], values: Sequence[str],
-                 prefix: str = "prev_", width: int = DAY_MICROS, keep_buckets: bool = False) -> DataFrame:
-    """Add ``prefix + v`` for each value: the value of the key's previous row (null for the first)."""
-    return _neighbour(df, key, time, tiebreak, values, prefix, width, False, keep_buckets)
+                 prefix: str = "prev_", width: int = DAY_MICROS, keep_buckets: bool = False,
+                 place: str | None = None) -> DataFrame:
+    """Add ``prefix + v`` for each value: the value of the key's previous row (null for the first).
+
+    With ``place``, also add a column of that name: how many rows of the key come before this one.
+    """
+    return _neighbour(df, key, time, tiebreak, values, prefix, width, False, keep_buckets, place)
 
 
 def next_row(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], values: Sequence[str],
@@ -61,7 +65,7 @@ def next_row(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], values
 
 
 def _neighbour(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], values: Sequence[str],
-               prefix: str, width: int, forward: bool, keep_buckets: bool) -> DataFrame:
+               prefix: str, width: int, forward: bool, keep_buckets: bool, place: str | None = None) -> DataFrame:
     b = _bucketed(df, key, time, width)
     inner = Window.partitionBy(*PART).orderBy(time, *tiebreak)
     payload = F.struct(*[F.col(v).alias(v) for v in values])
@@ -70,12 +74,17 @@ def _neighbour(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], valu
     # The edge row of every (key, bucket) - first looking forward, last looking back - is found
     # with a partial aggregate, so only one small row per key and bucket leaves each task.
     pick = F.min_by if forward else F.max_by
-    edges = b.groupBy(*PART).agg(pick(payload, F.struct(time, *tiebreak)).alias("_edge"))
+    edges = b.groupBy(*PART).agg(pick(payload, F.struct(time, *tiebreak)).alias("_edge"),
+                                 *([F.count(F.lit(1)).alias("_rows")] if place else []))
     across = Window.partitionBy(*PART[:2]).orderBy(BUCKET)
-    carried = edges.select(*PART, shift("_edge").over(across).alias("_carry"))
-    joined = local.join(carried, PART, "left")
+    carry, extra = [shift("_edge").over(across).alias("_carry")], []
+    if place:
+        local = local.withColumn("_row", F.row_number().over(inner))
+        carry.append((F.sum("_rows").over(across) - F.col("_rows")).alias("_before"))
+        extra.append((F.col("_before") + F.col("_row") - 1).alias(place))
+    joined = local.join(edges.select(*PART, *carry), PART, "left")
     near = F.coalesce(F.col("_near"), F.col("_carry"))
-    return _output(df, joined, [near.getField(v).alias(prefix + v) for v in values], keep_buckets)
+    return _output(df, joined, [near.getField(v).alias(prefix + v) for v in values] + extra, keep_buckets)
 
 
 def running_sum(df: DataFrame, key: str, time: str, tiebreak: Sequence[str], value: str, out: str,

@@ -68,6 +68,20 @@ def test_windows_in_a_full_sketch_and_in_cut_texts(spark, monkeypatch):
     assert [row.kept for row in got] == [kept for _, _, kept in want]
 
 
+def test_sketch_grows_with_the_repeated_parts(spark, monkeypatch):
+    """Few windows that occur once may pass for repeated ones, however many texts there are."""
+    monkeypatch.setattr(repeated_windows, "repeated_parts", lambda texts, length: texts)
+    for n in (10, 1_000_000):
+        spread = F.shiftrightunsigned(F.xxhash64("id"), 24).alias("part")
+        held = spark.range(n).select(spread)
+        sketch = repeated_windows.merged_sketch(held, 20)
+        assert len(sketch) * 8 <= max(32 * n, 2**20)
+        parts, others = (np.array([row.part for row in spark.range(a, a + 1000).select(spread).collect()], np.uint64)
+                         for a in (0, n + 1000))
+        assert repeated_windows.in_sketch(sketch, parts[:n]).all()
+        assert repeated_windows.in_sketch(sketch, others).mean() < 0.01
+
+
 def test_long_texts_are_cut_into_pieces_with_every_window_once(monkeypatch):
     monkeypatch.setattr(repeated_windows, "GROUP_BYTES", 1000)
     text = " ".join(str(k) for k in range(2000)).encode() + b" \n" + b"x" * 3000

@@ -1,21 +1,22 @@
-"""Removing word sequences that already occurred, found with a count-min sketch and an exact second pass.
+"""Removing word sequences that already occurred, found with a filter of repeated parts and an exact second pass.
 
 A window is a run of consecutive words of one document. The first place of each window
 stays; where its words start again, they go.
 
 1. A window can't occur more often than a part of it. Each window names its part with the
-   smallest hash, which most of its neighbours share. Every task counts these parts in a
-   count-min sketch; the sketches are added up. A sketch never counts too little, so a
+   smallest hash, which most of its neighbours share. These parts are counted by hash, and
+   a sketch keeps those that occur more than once. It never misses one, so a
    window that occurs twice is always estimated as repeated.
 2. A second pass takes only windows that are estimated as repeated. Runs of them are cut at places
    that depend on the words alone, so copies give equal stretches of text. Of equal
    stretches the first stands for all.
-3. The same sketch over these different stretches shows which of their windows may also
+3. A sketch of the parts of these different stretches shows which of their windows may also
    occur in another one. Only those are compared one by one.
 
-The sketch has a fixed size. In a corpus that fills it, more windows than necessary reach the
-second pass, which settles them exactly; none is lost. The second pass
-compares stretches before windows and adds up inside tasks first, so a passage may have any
+The sketch grows with the number of repeated parts, so the share of windows that reach the
+second pass without need stays the same in a larger corpus. From 2^27 repeated parts on it stays at
+256 MB; then more windows reach the second pass, which settles them exactly.
+The second pass compares stretches before windows and adds up inside tasks first, so a passage may have any
 number of copies.
 """
 
@@ -35,9 +36,10 @@ from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tidewater.llm.tables import read_table, saved
 
-# The sketch: two rows of 2^27 counters, kept and merged in segments of 2^20.
-ROW_BITS, SEGMENT_BITS = 27, 20
-SEGMENTS = 2 << (ROW_BITS - SEGMENT_BITS)
+# Parts are counted by this many bits of their hash. The sketch has 16 to 32 bits for each repeated part, in segments
+# of 2^20 bits. The first bits of a part name its segment, and it sets five bits there. A part that is held by mistake
+# costs a stretch of some 25 words, so few may be.
+PART_BITS, SEGMENT_BITS, MOST_SEGMENT_BITS = 40, 20, 11
 GROUP_BYTES = 1 << 21
 CUT = np.uint64(63)  # a stretch ends at about every 64th window
 REST_OF_WORD = re.compile(rb"\S*\s*")
@@ -102,10 +104,27 @@ class Words:
         return cls(piece, starts, stops, inside, (least & low).astype(np.int64), hashes)
 
 
-def sketch_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The counter of each hash in both rows of the sketch."""
-    shift = np.uint64(64 - ROW_BITS)
-    return ((hashes >> shift).astype(np.int64), ((hashes * MIX) >> shift).astype(np.int64) + 2**ROW_BITS)
+def named_parts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the parts that windows name, and what they are counted by."""
+    places = np.unique(words.part[words.inside])
+    # Named parts have small hashes; mixed again, they spread evenly over the segments of the sketch.
+    return places, mixed(words.hashes[places]) >> np.uint64(64 - PART_BITS)
+
+
+def sketch_places(parts: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """The segment of each part and, in five rows, its bits there."""
+    segment = (parts >> np.uint64(PART_BITS - segments.bit_length() + 1)).astype(np.int64)
+    spread = mixed(parts * MIX)
+    first, step = spread >> np.uint64(32), spread | np.uint64(1)
+    return segment, np.stack([(first + np.uint64(k) * step) & np.uint64(2**SEGMENT_BITS - 1)
+                              for k in range(5)]).astype(np.int64)
+
+
+def in_sketch(sketch: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Whether the sketch holds each part; it may hold a few more than were put in."""
+    segment, bits = sketch_places(parts, len(sketch) >> (SEGMENT_BITS - 3))
+    bits += segment << SEGMENT_BITS
+    return ((sketch[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8)) & 1).all(axis=0)
 
 
 def cut_pieces(text: bytes, length: int) -> Iterator[tuple[int, bytes]]:
@@ -135,54 +154,46 @@ def groups(texts: pa.Array, length: int) -> Iterator[tuple[list[tuple[int, int]]
         yield origins, pieces
 
 
-def partition_sketches(texts: DataFrame, length: int) -> DataFrame:
-    """(segment, gaps, counts): the counters above 0 of the sketch of each group of texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def repeated_parts(texts: DataFrame, length: int) -> DataFrame:
+    """(part) of every part that windows name in more than one place."""
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, pieces in groups(batch.column(0), length):
                 words = Words.of(pieces, length)
-                if words is None:
-                    continue
-                parts = words.hashes[np.unique(words.part[words.inside])]
-                places, counts = np.unique(np.concatenate(sketch_places(parts)), return_counts=True)
-                edges = np.searchsorted(places, np.arange(SEGMENTS + 1) << SEGMENT_BITS)
-                # Gaps between places are small numbers, which compress well.
-                gaps = np.diff(places, prepend=0).astype(np.int32)
-                first = edges[:-1][edges[:-1] < edges[1:]]
-                gaps[first] = places[first] & (2**SEGMENT_BITS - 1)
-                counts = np.minimum(counts, 255).astype(np.uint8)
-                held = [(k, a, b) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _, _ in held], pa.int32()), pa.array([gaps[a:b].tobytes() for _, a, b in held]),
-                     pa.array([counts[a:b].tobytes() for _, a, b in held])], ["segment", "gaps", "counts"])
+                if words is not None:
+                    yield pa.RecordBatch.from_arrays([pa.array(named_parts(words)[1].astype(np.int64))], ["part"])
 
-    return texts.mapInArrow(count, "segment int, gaps binary, counts binary")
+    named = texts.mapInArrow(name, "part bigint")
+    return named.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
 
 
 def merged_sketch(texts: DataFrame, length: int) -> np.ndarray:
-    """One bit for each counter of the sketch of all texts: whether it reached 2. Its size, 32 MB, is fixed."""
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def bits() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([own], pa.int32()), pa.array([np.packbits(total > 1).tobytes()])],
+    """The bits of a sketch that holds every repeated part of all texts."""
+    parts = saved(repeated_parts(texts, length), "windows-parts", "zstd")
+    segment_bits = min(max((16 * parts.count() - 1).bit_length() - SEGMENT_BITS, 0), MOST_SEGMENT_BITS)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def filled() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([own], pa.int32()), pa.array([np.packbits(held).tobytes()])],
                                               ["segment", "bits"])
 
-        own, total = None, np.zeros(0, np.uint8)
+        own, held = None, np.zeros(0, bool)
         for batch in batches:
-            for segment, gaps, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            segments, bits = sketch_places(batch.column(0).to_numpy().astype(np.uint64), 1 << segment_bits)
+            for segment in np.unique(segments).tolist():
                 if segment != own:
                     if own is not None:
-                        yield bits()
-                    own, total = segment, np.zeros(2**SEGMENT_BITS, np.uint8)
-                at = np.cumsum(np.frombuffer(gaps, np.int32))
-                total[at] = np.minimum(total[at].astype(np.int16) + np.frombuffer(counts, np.uint8), 255)
+                        yield filled()
+                    own, held = segment, np.zeros(2**SEGMENT_BITS, bool)
+                held[bits[:, segments == segment]] = True
         if own is not None:
-            yield bits()
+            yield filled()
 
-    sketches = partition_sketches(texts, length).repartition("segment").sortWithinPartitions("segment")
-    repeated = np.zeros((SEGMENTS, 2**SEGMENT_BITS // 8), np.uint8)
-    for row in sketches.mapInArrow(merge, "segment int, bits binary").collect():
-        repeated[row.segment] = np.frombuffer(row.bits, np.uint8)
-    return repeated.ravel()
+    by_segment = parts.repartition(F.shiftright("part", PART_BITS - segment_bits)).sortWithinPartitions("part")
+    sketch = np.zeros((1 << segment_bits, 2**SEGMENT_BITS // 8), np.uint8)
+    for row in by_segment.mapInArrow(fill, "segment int, bits binary").collect():
+        sketch[row.segment] = np.frombuffer(row.bits, np.uint8)
+    return sketch.ravel()
 
 
 def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
@@ -193,15 +204,16 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
     sketch = docs.sparkSession.sparkContext.broadcast(merged_sketch(docs.select("text"), length))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated = sketch.value
         for batch in batches:
             places = batch.column(1).to_pylist()
             for origins, pieces in groups(batch.column(2), length):
                 words = Words.of(pieces, length)
                 if words is None:
                     continue
-                first, second = ((repeated[x >> 3] >> (7 - (x & 7)).astype(np.uint8)) & 1 for x in sketch_places(words.hashes))
-                chosen = np.flatnonzero(words.inside & (first & second).astype(bool)[words.part])
+                places_named, parts = named_parts(words)
+                repeated = np.zeros(len(words.hashes), bool)
+                repeated[places_named] = in_sketch(sketch.value, parts)
+                chosen = np.flatnonzero(words.inside & repeated[words.part])
                 if not len(chosen):
                     continue
                 piece = words.piece[chosen]

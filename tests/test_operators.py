@@ -132,3 +132,31 @@ def test_nearest_rank_percentiles_exact_with_coarse_bounds(spark):
         n = len(ordered)
         want[g] = tuple(ordered[max(1, -(-int(round(q * n * 1e6)) // 1000000)) - 1] for q in quantiles.values())
     assert got == want
+
+
+def test_overlaps_of_a_busy_day_are_found_by_several_tasks(spark):
+    """Made-up intervals in minutes: one vessel with thousands of gaps in a day, and a quiet one."""
+    from tidewater.operators.intervals import overlapping_pairs
+
+    gaps = [("busy", k % 1400, k % 1400 + k % 50) for k in range(9000)] + [("quiet", 1430, 1500), (None, 0, 90)]
+    visits = [("busy", 0, 60), ("busy", 0, 60), ("busy", 700, 1600), ("quiet", 1400, 1450), (None, 0, 90)]
+
+    def table(rows, start, end):
+        return (spark.createDataFrame(rows, f"vessel string, {start} long, {end} long")
+                .select("vessel", *[F.timestamp_seconds(F.col(c) * 60).alias(c) for c in (start, end)]))
+
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        pairs = overlapping_pairs(table(visits, "vs", "ve"), table(gaps, "gs", "ge"), "vessel", "vs", "ve", "gs", "ge")
+        found = pairs.select("vessel", *[(F.unix_seconds(c) / 60).cast("long") for c in ("vs", "ve", "gs", "ge")],
+                             F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    want = [(v, a, b, c, d) for v, a, b in visits for g, c, d in gaps if v and v == g and a < d and c < b]
+    assert sorted(tuple(row)[:5] for row in found) == sorted(want)
+    assert len({row[5] for row in found if row[0] == "busy"}) > 1
